@@ -3,12 +3,15 @@
 Jobs that persist output (cleansed tables, quarantines, fitted pipelines, stream state) write
 under one shared folder that every executor can reach.  It is taken from the session:
 ``lodgekit.output.dir`` if set, else Spark's ``spark.checkpoint.dir`` (or the checkpoint folder
-set on the SparkContext).  There is no machine-local fallback: on a cluster a local folder would
-silently split the output across hosts.
+set on the SparkContext).  Only a ``local`` master, where driver and executors share one
+machine, falls back to a fresh scratch folder (set as the checkpoint folder); on a cluster a
+local folder would silently split the output across hosts, so the job fails instead.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_KEY = "lodgekit.output.dir"
@@ -22,6 +25,10 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint = spark.conf.get("spark.checkpoint.dir", None)
     if not checkpoint:
         checkpoint = spark.sparkContext.getCheckpointDir()
+    if not checkpoint and spark.sparkContext.master.startswith("local"):
+        checkpoint = tempfile.mkdtemp(prefix="lodgekit-")
+        spark.sparkContext.setCheckpointDir(checkpoint)
+        checkpoint = spark.sparkContext.getCheckpointDir()
     if not checkpoint:
         raise RuntimeError(
             "No shared output folder: set spark.checkpoint.dir (or lodgekit.output.dir) "
