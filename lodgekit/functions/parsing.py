@@ -16,7 +16,9 @@ PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 NAN_PATTERN = r"^[+-]?(?i:nan)$"
 INFINITY_PATTERN = r"^[+-]?(?i:inf|infinity)$"
 
-_NULL_DOUBLE = F.lit(None).cast("double")
+
+def _null_double() -> Column:
+    return F.lit(None).cast("double")
 
 
 def _col(c: Column | str) -> Column:
@@ -32,7 +34,7 @@ def parse_decimal(c: Column | str, trim: bool = True) -> Column:
     """Text read as a plain decimal number, else NULL (no NaN, no infinities)."""
     text = trim_ws(c) if trim else _col(c)
     return F.when(text.rlike(PLAIN_DECIMAL_PATTERN), text.try_cast("double")).otherwise(
-        _NULL_DOUBLE
+        _null_double()
     )
 
 
@@ -42,7 +44,7 @@ def parse_decimal_or_nan(c: Column | str) -> Column:
     return (
         F.when(text.rlike(PLAIN_DECIMAL_PATTERN), text.try_cast("double"))
         .when(text.rlike(NAN_PATTERN), F.lit(float("nan")))
-        .otherwise(_NULL_DOUBLE)
+        .otherwise(_null_double())
     )
 
 
@@ -79,4 +81,4 @@ def missing_flag(c: Column | str) -> Column:
 
 def nan_to_null(c: Column | str) -> Column:
     """NaN becomes NULL so that aggregates skip it."""
-    return F.nanvl(_col(c), _NULL_DOUBLE)
+    return F.nanvl(_col(c), _null_double())

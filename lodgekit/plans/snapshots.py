@@ -6,6 +6,8 @@ jobs that count records collapse them, jobs that count rows keep them.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,9 +107,13 @@ def upsert_current_listings(spark: SparkSession, snapshots_df: DataFrame, table_
 
 
 def current_listings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current row of every listing after merging all loads, with an ``active`` flag."""
+    """The current row of every listing after merging all loads, with an ``active`` flag.
+
+    The current table is kept per source folder, so each snapshot source has its own.
+    """
+    source_key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     table = upsert_current_listings(
-        spark, snapshots(spark, tables_dir), output_path(spark, "current_listings")
+        spark, snapshots(spark, tables_dir), output_path(spark, "current_listings", source_key)
     )
     return with_active_flag(table)
 
