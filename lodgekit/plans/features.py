@@ -12,7 +12,7 @@ from lodgekit.functions.parsing import is_missing, leading_number, nan_to_null
 from lodgekit.operators.columns import columns_by_type, double_columns, string_columns, widen_integers
 from lodgekit.operators.encode import assembled_array, category_counts, fit_dictionaries, index_of, one_hot_block
 from lodgekit.operators.impute import MedianImputer, group_median_fill, mode_value
-from lodgekit.operators.metrics import regression_metrics
+from lodgekit.operators.metrics import regression_metrics as metrics_of
 from lodgekit.operators.quantiles import lower_median
 from lodgekit.operators.split import (
     hash_split_label,
@@ -311,12 +311,12 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split.select(*KEYS, "stratum", "split")
 
 
-def baseline_regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, RMSE and R-squared of stand-in predictions: the mean price of each room type."""
     df = clean_rows(spark, tables_dir).select("room_type", "price")
     means = df.groupBy("room_type").agg(F.avg("price").alias("prediction"))
     scored = df.join(means, "room_type", "left")
-    return regression_metrics(scored, "price", "prediction")
+    return metrics_of(scored, "price", "prediction")
 
 
 def rows_scored_report(spark: SparkSession, tables_dir: str) -> DataFrame:
