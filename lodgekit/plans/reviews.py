@@ -15,6 +15,7 @@ from lodgekit.plans.cleaning import snapshots
 from lodgekit.sources.tables import read_table
 
 MAX_TERMS = 1_000_000
+MAX_INLINE_TERMS = 10_000
 
 
 def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,26 +45,58 @@ def review_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_review_counts(reviews(spark, tables_dir))
 
 
+def review_scores(distinct_reviews: DataFrame, terms: DataFrame, max_inline: int) -> DataFrame:
+    """Per review: ``matched`` terms and their weight sum.
+
+    A term list of at most ``max_inline`` rows (checked) is inlined as a literal map and
+    every comment is scored in place with higher-order functions, so no token row is ever
+    materialised or joined.  Larger lists fall back to exploding tokens and joining them to
+    the term list (broadcast when small enough).
+    """
+    tokens = letter_tokens("comments")
+    rows = terms.limit(max_inline + 1).collect()
+    if len(rows) <= max_inline:
+        weights = F.create_map(
+            *[x for r in rows for x in (F.lit(r["term"]), F.lit(float(r["weight"])))]
+        ) if rows else F.create_map().cast("map<string,double>")
+        hits = F.transform(
+            F.filter(tokens, lambda t: F.map_contains_key(weights, t)),
+            lambda t: F.element_at(weights, t),
+        )
+        return distinct_reviews.select(
+            "listing_id",
+            "review_id",
+            F.size(hits).cast("bigint").alias("matched"),
+            F.aggregate(hits, F.lit(0.0), lambda acc, w: acc + w).alias("weight_sum"),
+        )
+    exploded = distinct_reviews.select(
+        "listing_id", "review_id", F.explode_outer(tokens).alias("term")
+    )
+    joined = exploded.join(broadcast_if_small(terms, MAX_TERMS), "term", "left")
+    return joined.groupBy("listing_id", "review_id").agg(
+        F.count("weight").alias("matched"),
+        F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight_sum"),
+    )
+
+
 def review_sentiment_per_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tone of each listing's reviews from a weighted term list.
 
-    Comments are split into lower-case letter runs, exploded and joined to the term list
-    (broadcast once its size is checked), then summed per listing.
+    Comments become lower-case letter runs; every occurrence of a listed term adds its
+    weight.  Each review is scored where it is read, then only ``(listing, review, count,
+    sum)`` is shuffled, once, by listing: copies are dropped and listings summed within
+    that one partitioning.
     """
-    distinct_reviews = reviews(spark, tables_dir).select(
-        "review_id", "listing_id", "comments"
-    ).dropDuplicates(["review_id"])
-    tokens = distinct_reviews.select(
-        "review_id", "listing_id", F.explode_outer(letter_tokens("comments")).alias("term")
-    )
+    raw = reviews(spark, tables_dir).select("review_id", "listing_id", "comments")
     terms = read_table(spark, tables_dir, "sentiment_terms").select(
         F.lower("term").alias("term"), "weight"
     )
-    scored = tokens.join(broadcast_if_small(terms, MAX_TERMS), "term", "left")
-    per_listing = scored.groupBy("listing_id").agg(
-        F.count_distinct("review_id").cast("bigint").alias("reviews"),
-        F.count("weight").cast("bigint").alias("matched_terms"),
-        F.coalesce(F.sum("weight"), F.lit(0.0)).alias("sentiment_sum"),
+    scored = review_scores(raw, terms, MAX_INLINE_TERMS)
+    distinct = scored.repartition("listing_id").dropDuplicates(["listing_id", "review_id"])
+    per_listing = distinct.groupBy("listing_id").agg(
+        F.count("*").cast("bigint").alias("reviews"),
+        F.sum("matched").cast("bigint").alias("matched_terms"),
+        F.sum("weight_sum").alias("sentiment_sum"),
     )
     return per_listing.withColumn(
         "sentiment_mean",
@@ -74,25 +107,28 @@ def review_sentiment_per_listing(spark: SparkSession, tables_dir: str) -> DataFr
 def review_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stated review count of each scrape record against reviews on file up to its date.
 
-    Reviews are reduced to counts per ``(listing, review_date)``, unioned with the scrape
-    records and run through one cumulative window per listing, so no review is paired with
-    every record of its listing.
+    Both sides are hash-partitioned by listing once.  Within that partitioning, review
+    copies are dropped, reviews are reduced to counts per ``(listing, review_date)``, scrape
+    records are de-duplicated, and one cumulative window per listing runs over the union of
+    both, so no review is paired with every record of its listing.
     """
     per_day = (
         reviews(spark, tables_dir)
-        .select("listing_id", "review_id", "review_date")
-        .dropDuplicates(["review_id"])
-        .groupBy("listing_id", "review_date")
+        .select(F.col("listing_id").alias("id"), "review_id", F.col("review_date").alias("day"))
+        .repartition("id")
+        .dropDuplicates(["id", "review_id"])
+        .groupBy("id", "day")
         .agg(F.count("*").alias("n"))
     )
     recs = (
         snapshots(spark, tables_dir)
         .select("id", "scrape_id", "last_scraped", "number_of_reviews")
+        .repartition("id")
         .dropDuplicates(["id", "scrape_id"])
     )
     events = per_day.select(
-        F.col("listing_id").alias("id"),
-        F.col("review_date").alias("day"),
+        "id",
+        "day",
         F.lit(0).alias("kind"),
         F.col("n"),
         F.lit(None).cast("bigint").alias("scrape_id"),

@@ -349,10 +349,12 @@ def amenity_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 def amenity_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings and scrape records offering each amenity.
 
-    Staged as distinct ``(amenity, id, scrape_id)`` -> per ``(amenity, id)`` -> per amenity,
-    so a near-universal amenity is spread by listing before its totals are combined.
+    Scrape records are de-duplicated within one hash partitioning by listing, then exploded;
+    per ``(amenity, listing)`` counts reuse that partitioning, and only those small partial
+    counts are shuffled by amenity, so a near-universal amenity is combined per task first.
     """
-    pairs = amenity_rows(snapshots(spark, tables_dir)).dropDuplicates(["amenity", *RECORD_KEYS])
+    recs = records(snapshots(spark, tables_dir).select(*RECORD_KEYS, "amenities"))
+    pairs = recs.select("id", F.explode(amenity_list("amenities")).alias("amenity"))
     per_listing = pairs.groupBy("amenity", "id").agg(F.count("*").alias("records"))
     return per_listing.groupBy("amenity").agg(
         F.count("*").cast("bigint").alias("listings"),

@@ -136,3 +136,21 @@ def test_review_sentiment_counts_every_review_once(spark, sf001):
     got = reviews.review_sentiment_per_listing(spark, sf001)
     distinct_reviews = reviews.reviews(spark, sf001).select("review_id").distinct().count()
     assert got.agg(F.sum("reviews")).first()[0] == distinct_reviews
+
+
+def test_sentiment_inline_and_join_paths_agree(spark):
+    # made-up review comments for the test
+    rows = [
+        (1, 10, "Great GREAT stay, awful noise"),
+        (2, 10, None),
+        (3, 11, "   "),
+        (4, 11, "très bien, great"),
+        (5, 12, ""),
+    ]
+    df = spark.createDataFrame(rows, "review_id long, listing_id long, comments string")
+    terms = spark.createDataFrame(
+        [("great", 1.0), ("awful", -1.0), ("très", 0.5)], "term string, weight double"
+    )
+    inline = {(r.review_id, r.matched, r.weight_sum) for r in reviews.review_scores(df, terms, 10).collect()}
+    joined = {(r.review_id, r.matched, r.weight_sum) for r in reviews.review_scores(df, terms, 0).collect()}
+    assert inline == joined == {(1, 3, 1.0), (2, 0, 0.0), (3, 0, 0.0), (4, 2, 1.5), (5, 0, 0.0)}
