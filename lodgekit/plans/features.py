@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgekit.config import output_path
+from lodgekit.sources.tables import write_and_reload
 from lodgekit.functions.hashing import md5_hash_number
 from lodgekit.functions.parsing import is_missing, leading_number, nan_to_null
 from lodgekit.operators.columns import columns_by_type, double_columns, string_columns, widen_integers
@@ -299,16 +300,29 @@ def random_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """80/20 split within price quintiles, ordered by the listing-id hash."""
-    df = clean_rows(spark, tables_dir).select(*KEYS, "price")
-    cuts = quantile_cuts(df, "price", [0.2, 0.4, 0.6, 0.8])
-    staged = df.select(
-        *KEYS,
-        stratum_of(F.col("price"), cuts).alias("stratum"),
-        md5_hash_number("id").alias("h"),
-    )
-    split = stratified_hash_split(staged, "stratum", "h", KEYS, train_share=0.8)
-    return split.select(*KEYS, "stratum", "split")
+    """80/20 split within price quintiles, ordered by the listing-id hash.
+
+    The compact ``(id, scrape_id, price)`` rows are held for the three passes (cut points,
+    hash histogram, labelling) and the labelled rows are written as a table, so the raw
+    snapshots are parsed once for the medians and once for these rows.
+    """
+    from pyspark import StorageLevel
+
+    df = clean_rows(spark, tables_dir).select(*KEYS, "price").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cuts = quantile_cuts(df, "price", [0.2, 0.4, 0.6, 0.8])
+        staged = df.select(
+            *KEYS,
+            stratum_of(F.col("price"), cuts).alias("stratum"),
+            md5_hash_number("id").alias("h"),
+        )
+        split = stratified_hash_split(staged, "stratum", "h", KEYS, train_share=0.8)
+        result = write_and_reload(
+            spark, split.select(*KEYS, "stratum", "split"), output_path(spark, "stratified_split")
+        )
+    finally:
+        df.unpersist()
+    return result
 
 
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
