@@ -41,12 +41,25 @@ TRAIN_PERCENT = 80
 OUTPUT = ["id", "scrape_id", "price", "prediction"]
 
 
-def _index_cols() -> list[str]:
-    return [f"{c}_index" for c in CATEGORICAL_COLUMNS]
+def usable_categoricals(train: DataFrame, columns: list[str] = CATEGORICAL_COLUMNS) -> list[str]:
+    """Categorical columns with at least two distinct training values.
+
+    A column with one value carries no information and cannot be one-hot encoded with a
+    dropped last slot; a column with none cannot be indexed.  One aggregation decides.
+    """
+    row = train.agg(*[F.count_distinct(c).alias(c) for c in columns]).first()
+    kept = [c for c in columns if row[c] >= 2]
+    if len(kept) < len(columns):
+        log.info("Leaving out constant categorical columns: %s", sorted(set(columns) - set(kept)))
+    return kept
+
+
+def _index_cols(categoricals: list[str]) -> list[str]:
+    return [f"{c}_index" for c in categoricals]
 
 
-def _ohe_cols() -> list[str]:
-    return [f"{c}_ohe" for c in CATEGORICAL_COLUMNS]
+def _ohe_cols(categoricals: list[str]) -> list[str]:
+    return [f"{c}_ohe" for c in categoricals]
 
 
 def numeric_inputs(df: DataFrame) -> list[str]:
@@ -67,29 +80,39 @@ def train_test(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def indexer() -> StringIndexer:
+def indexer(categoricals: list[str]) -> StringIndexer:
     return StringIndexer(
-        inputCols=CATEGORICAL_COLUMNS,
-        outputCols=_index_cols(),
+        inputCols=categoricals,
+        outputCols=_index_cols(categoricals),
         handleInvalid="skip",
         stringOrderType="frequencyDesc",
     )
 
 
-def one_hot_stages(numeric: list[str]) -> list:
+def one_hot_stages(numeric: list[str], categoricals: list[str] = CATEGORICAL_COLUMNS) -> list:
     """Index, one-hot (k-1 slots), then assemble one-hot blocks before numeric columns."""
+    if not categoricals:
+        return [VectorAssembler(inputCols=numeric, outputCol="features", handleInvalid="skip")]
     return [
-        indexer(),
-        OneHotEncoder(inputCols=_index_cols(), outputCols=_ohe_cols(), dropLast=True),
-        VectorAssembler(inputCols=_ohe_cols() + numeric, outputCol="features", handleInvalid="skip"),
+        indexer(categoricals),
+        OneHotEncoder(
+            inputCols=_index_cols(categoricals), outputCols=_ohe_cols(categoricals), dropLast=True
+        ),
+        VectorAssembler(
+            inputCols=_ohe_cols(categoricals) + numeric, outputCol="features", handleInvalid="skip"
+        ),
     ]
 
 
-def indexed_stages(numeric: list[str]) -> list:
+def indexed_stages(numeric: list[str], categoricals: list[str] = CATEGORICAL_COLUMNS) -> list:
     """Index categories and assemble the indices (as categorical features) with numerics."""
+    if not categoricals:
+        return [VectorAssembler(inputCols=numeric, outputCol="features", handleInvalid="skip")]
     return [
-        indexer(),
-        VectorAssembler(inputCols=_index_cols() + numeric, outputCol="features", handleInvalid="skip"),
+        indexer(categoricals),
+        VectorAssembler(
+            inputCols=_index_cols(categoricals) + numeric, outputCol="features", handleInvalid="skip"
+        ),
     ]
 
 
@@ -132,7 +155,12 @@ def fit_and_score(
     return model, scored
 
 
-def linear_price_pipeline(df: DataFrame, reg_param: float = 0.0, elastic_net: float = 0.0) -> Pipeline:
+def linear_price_pipeline(
+    df: DataFrame,
+    reg_param: float = 0.0,
+    elastic_net: float = 0.0,
+    categoricals: list[str] = CATEGORICAL_COLUMNS,
+) -> Pipeline:
     lr = LinearRegression(
         featuresCol="features",
         labelCol=LABEL,
@@ -140,17 +168,20 @@ def linear_price_pipeline(df: DataFrame, reg_param: float = 0.0, elastic_net: fl
         elasticNetParam=elastic_net,
         fitIntercept=True,
     )
-    return Pipeline(stages=one_hot_stages(numeric_inputs(df)) + [lr])
+    return Pipeline(stages=one_hot_stages(numeric_inputs(df), categoricals) + [lr])
 
 
 def price_model_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unregularised least squares on price; saved, then scored on held-out listings."""
     df = cleansed_rows(spark, tables_dir)
-    _, scored = fit_and_score(spark, "price_linear", linear_price_pipeline(df), df)
+    cats = usable_categoricals(train_test(df)[0])
+    _, scored = fit_and_score(spark, "price_linear", linear_price_pipeline(df, categoricals=cats), df)
     return scored
 
 
-def boosted_price_pipeline(df: DataFrame, rounds: int = 100) -> Pipeline:
+def boosted_price_pipeline(
+    df: DataFrame, rounds: int = 100, categoricals: list[str] = CATEGORICAL_COLUMNS
+) -> Pipeline:
     """Boosted trees on log price: 100 rounds, rate 0.1, depth 5 (at most 32 leaves), seed 42.
 
     Indices enter as categorical features; the last stage maps log predictions back to
@@ -167,7 +198,7 @@ def boosted_price_pipeline(df: DataFrame, rounds: int = 100) -> Pipeline:
         maxBins=max_bins_for(df),
     )
     back = SQLTransformer(statement="SELECT *, exp(log_prediction) AS prediction FROM __THIS__")
-    return Pipeline(stages=indexed_stages(numeric_inputs(df)) + [gbt, back])
+    return Pipeline(stages=indexed_stages(numeric_inputs(df), categoricals) + [gbt, back])
 
 
 def with_log_label(df: DataFrame) -> DataFrame:
@@ -177,7 +208,9 @@ def with_log_label(df: DataFrame) -> DataFrame:
 def price_model_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boosted trees on log price; the fitted pipeline (with back-transform) is saved."""
     df = with_log_label(cleansed_rows(spark, tables_dir))
-    _, scored = fit_and_score(spark, "price_boosted", boosted_price_pipeline(df), df)
+    cats = usable_categoricals(train_test(df)[0])
+    pipeline = boosted_price_pipeline(df, categoricals=cats)
+    _, scored = fit_and_score(spark, "price_boosted", pipeline, df)
     return scored
 
 
@@ -192,7 +225,8 @@ def random_forest_price(spark: SparkSession, tables_dir: str) -> DataFrame:
         seed=SEED,
         maxBins=max_bins_for(df),
     )
-    pipeline = Pipeline(stages=indexed_stages(numeric_inputs(df)) + [forest])
+    cats = usable_categoricals(train_test(df)[0])
+    pipeline = Pipeline(stages=indexed_stages(numeric_inputs(df), cats) + [forest])
     _, scored = fit_and_score(spark, "price_forest", pipeline, df)
     return scored
 
@@ -203,7 +237,8 @@ def glm_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     glm = GeneralizedLinearRegression(
         featuresCol="features", labelCol=LABEL, family="gaussian", link="identity", fitIntercept=True
     )
-    pipeline = Pipeline(stages=one_hot_stages(numeric_inputs(df)) + [glm])
+    cats = usable_categoricals(train_test(df)[0])
+    pipeline = Pipeline(stages=one_hot_stages(numeric_inputs(df), cats) + [glm])
     _, scored = fit_and_score(spark, "price_glm", pipeline, df)
     return scored
 
@@ -253,7 +288,7 @@ def save_unfitted_boosted_spec(spark: SparkSession, tables_dir: str) -> DataFram
     """
     df = with_log_label(cleansed_rows(spark, tables_dir))
     path = output_path(spark, "specs", "price_boosted")
-    boosted_price_pipeline(df).write().overwrite().save(path)
+    boosted_price_pipeline(df, categoricals=usable_categoricals(df)).write().overwrite().save(path)
     stages = Pipeline.load(path).getStages()
     rows = [
         (i, type(s).__name__, s.uid, path, sorted(p.name for p in s.extractParamMap()))
@@ -283,7 +318,8 @@ def tune_until_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     train, _ = train_test(df)
     fit_rows = train.filter(F.col("__bucket") >= VALIDATION_PERCENT)
     valid_rows = train.filter(F.col("__bucket") < VALIDATION_PERCENT)
-    encoder = Pipeline(stages=one_hot_stages(numeric_inputs(df))).fit(fit_rows)
+    cats = usable_categoricals(fit_rows)
+    encoder = Pipeline(stages=one_hot_stages(numeric_inputs(df), cats)).fit(fit_rows)
     fit_x = encoder.transform(fit_rows).select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
     valid_x = encoder.transform(valid_rows).select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
     results = []
@@ -319,7 +355,7 @@ def cross_validated_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     train, _ = train_test(df)
     train = train.withColumn("fold", F.pmod(md5_hash_number("id", SEED), F.lit(CV_FOLDS)).cast("int"))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    pipeline = linear_price_pipeline(df)
+    pipeline = linear_price_pipeline(df, categoricals=usable_categoricals(train))
     lr = pipeline.getStages()[-1]
     grid = (
         ParamGridBuilder()
@@ -401,10 +437,11 @@ def feature_importance_top(spark: SparkSession, tables_dir: str, count: int = 1)
     )
     rows = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = Pipeline(stages=indexed_stages(numeric) + [gbt]).fit(rows)
+        cats = usable_categoricals(rows)
+        model = Pipeline(stages=indexed_stages(numeric, cats) + [gbt]).fit(rows)
     finally:
         rows.unpersist()
-    names = CATEGORICAL_COLUMNS + numeric
+    names = cats + numeric
     shares = split_gain_shares(model.stages[-1], len(names))
     ranked = sorted(zip(names, shares), key=lambda t: (-t[1], t[0]))[:count]
     return spark.createDataFrame(

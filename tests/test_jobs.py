@@ -154,3 +154,10 @@ def test_sentiment_inline_and_join_paths_agree(spark):
     inline = {(r.review_id, r.matched, r.weight_sum) for r in reviews.review_scores(df, terms, 10).collect()}
     joined = {(r.review_id, r.matched, r.weight_sum) for r in reviews.review_scores(df, terms, 0).collect()}
     assert inline == joined == {(1, 3, 1.0), (2, 0, 0.0), (3, 0, 0.0), (4, 2, 1.5), (5, 0, 0.0)}
+
+
+def test_constant_categories_are_left_out_of_model_inputs(spark):
+    schema = "host_is_superhost string, host_identity_verified string, room_type string, instant_bookable string"
+    rows = [("t", None, "Entire home/apt", "f"), ("t", None, "Private room", "t"), ("t", None, "Private room", "f")]
+    df = spark.createDataFrame(rows, schema)
+    assert models.usable_categoricals(df) == ["room_type", "instant_bookable"]
