@@ -45,3 +45,28 @@ def test_superhost_rules_partition_the_input(spark, sf001):
         cleaning.valid_superhost_rows(spark, sf001).count(),
     ]
     assert sum(parts) == total
+
+
+CSV_SAMPLE = 'id,name,flag,n\n1,"two\nlines",t,3\n2,"say ""hi"", ok",f,4\n3,"",t,\n'
+
+
+def test_multiline_csv_with_doubled_quotes(spark, tmp_path):
+    from lodgekit.sources.csv_files import read_csv_export
+
+    (tmp_path / "sample.csv").write_text(CSV_SAMPLE)
+    df = read_csv_export(spark, str(tmp_path / "sample.csv"), infer_schema=True)
+    assert dict(df.dtypes) == {"id": "int", "name": "string", "flag": "string", "n": "int"}
+    rows = sorted(df.collect())
+    assert [tuple(r) for r in rows] == [(1, "two\nlines", "t", 3), (2, 'say "hi", ok', "f", 4), (3, None, "t", None)]
+    shifted = read_csv_export(spark, str(tmp_path / "sample.csv"), infer_schema=True, escape="\\")
+    assert dict(shifted.dtypes)["n"] == "string"
+
+
+def test_parquet_overwrite_round_trip(spark, tmp_path):
+    from lodgekit.sources.tables import write_and_reload
+
+    df = spark.range(10).selectExpr("id", "id * 2.5 AS v")
+    path = str(tmp_path / "t")
+    write_and_reload(spark, df, path)
+    back = write_and_reload(spark, df.filter("id < 4"), path)
+    assert sorted(back.collect()) == sorted(df.filter("id < 4").collect())
