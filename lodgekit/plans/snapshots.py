@@ -33,6 +33,7 @@ from lodgekit.sources.tables import read_table, write_and_reload
 RECORD_KEYS = ["id", "scrape_id"]
 MAX_LANDMARKS = 10_000
 MAX_NEIGHBOURHOODS = 100_000
+MAX_SCRAPES = 100_000
 
 
 def records(df: DataFrame) -> DataFrame:
@@ -405,3 +406,82 @@ def landmark_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.col("__d").isNotNull(), F.size(F.filter("__d", lambda x: x["d"] <= 2.0))
         ).cast("int").alias("within_2km"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# supply and price quality
+# ---------------------------------------------------------------------------------------------
+
+
+def listing_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scrape: listings present, new since the previous scrape, continuing, and gone.
+
+    Scrapes are numbered by date (a window over the few distinct scrapes only).  Each
+    listing's scrape numbers are compared with its previous and next ones in one window per
+    listing, then counted per scrape; a listing is gone from scrape k when it was in k-1
+    and is not in k.  The first scrape has no new, continuing or gone counts to compare
+    against, so all its listings count as new.
+    """
+    rows = snapshots(spark, tables_dir).select("id", "scrape_id", "last_scraped")
+    scrapes = rows.select("scrape_id", "last_scraped").distinct()
+    numbered = scrapes.withColumn(
+        "k", F.row_number().over(Window.orderBy("last_scraped", "scrape_id"))
+    )
+    recs = records(rows.select("id", "scrape_id")).join(
+        broadcast_if_small(numbered.select("scrape_id", "k"), MAX_SCRAPES), "scrape_id"
+    )
+    by_listing = Window.partitionBy("id").orderBy("k")
+    marked = recs.select(
+        "k",
+        F.coalesce(F.lag("k").over(by_listing) != F.col("k") - 1, F.lit(True)).alias("is_new"),
+        F.coalesce(F.lead("k").over(by_listing) != F.col("k") + 1, F.lit(True)).alias("leaves"),
+    )
+    present = marked.groupBy("k").agg(
+        F.count("*").alias("listings"),
+        F.count_if("is_new").alias("new_listings"),
+    )
+    gone = (
+        marked.filter("leaves")
+        .groupBy((F.col("k") + 1).alias("k"))
+        .agg(F.count("*").alias("gone"))
+    )
+    return (
+        numbered.join(present, "k", "left")
+        .join(gone, "k", "left")
+        .select(
+            "scrape_id",
+            "last_scraped",
+            F.coalesce("listings", F.lit(0)).cast("bigint").alias("listings"),
+            F.coalesce("new_listings", F.lit(0)).cast("bigint").alias("new_listings"),
+            (F.coalesce("listings", F.lit(0)) - F.coalesce("new_listings", F.lit(0)))
+            .cast("bigint")
+            .alias("continuing"),
+            F.coalesce("gone", F.lit(0)).cast("bigint").alias("gone"),
+        )
+    )
+
+
+OUTLIER_FACTOR = 5.0
+
+
+def price_outlier_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scrape records priced far from their market: at least 5x, or at most 1/5, the lower
+    median positive price of the same scrape date, neighbourhood and room type.
+
+    Group medians are one grouped exact aggregation; the small per-group table is joined
+    back to the records.
+    """
+    recs = positive_price_records(
+        spark, tables_dir, "last_scraped", "neighbourhood_cleansed", "room_type"
+    )
+    group = ["last_scraped", "neighbourhood_cleansed", "room_type"]
+    medians = recs.groupBy(*group).agg(lower_median("price").alias("group_median"))
+    joined = recs.join(medians, group)
+    ratio = F.col("price") / F.col("group_median")
+    return joined.select(
+        *RECORD_KEYS,
+        "price",
+        "group_median",
+        ratio.alias("ratio"),
+        ((ratio >= OUTLIER_FACTOR) | (ratio <= 1 / OUTLIER_FACTOR)).alias("outlier"),
+    )
