@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Optional sign, digits with an optional point (or a leading point), optional exponent.
 PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 NAN_PATTERN = r"^[+-]?(?i:nan)$"
-INFINITY_PATTERN = r"^[+-]?(?i:inf|infinity)$"
+INFINITY_PATTERN = r"^[+-]?(?i:infinity)$"
 
 
 def _null_double() -> Column:

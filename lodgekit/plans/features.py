@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lodgekit.config import output_path
 from lodgekit.sources.tables import write_and_reload
 from lodgekit.functions.hashing import md5_hash_number
 from lodgekit.functions.parsing import is_missing, leading_number, nan_to_null
-from lodgekit.operators.columns import columns_by_type, double_columns, string_columns, widen_integers
+from lodgekit.operators.columns import columns_by_type, double_columns, string_columns
 from lodgekit.operators.encode import assembled_array, category_counts, fit_dictionaries, index_of, one_hot_block
 from lodgekit.operators.impute import MedianImputer, group_median_fill, mode_value
 from lodgekit.operators.metrics import regression_metrics as metrics_of

@@ -31,7 +31,7 @@ from lodgekit.functions.hashing import md5_hash_number
 from lodgekit.operators.columns import double_columns
 from lodgekit.operators.metrics import regression_metrics
 from lodgekit.plans.cleaning import cleansed_rows
-from lodgekit.plans.schema import CATEGORICAL_COLUMNS, KEY_COLUMNS, LABEL
+from lodgekit.plans.schema import CATEGORICAL_COLUMNS, LABEL
 from lodgekit.sources.tables import write_overwrite
 
 log = logging.getLogger(__name__)

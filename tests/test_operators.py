@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from lodgekit.operators.encode import fit_dictionaries, one_hot_block
 from lodgekit.operators.impute import learn_medians
