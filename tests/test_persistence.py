@@ -70,3 +70,36 @@ def test_parquet_overwrite_round_trip(spark, tmp_path):
     write_and_reload(spark, df, path)
     back = write_and_reload(spark, df.filter("id < 4"), path)
     assert sorted(back.collect()) == sorted(df.filter("id < 4").collect())
+
+
+def test_upsert_in_two_runs_equals_one_run(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lodgekit.plans import snapshots
+
+    rows = cleaning.snapshots(spark, sf001)
+    middle = rows.agg(F.percentile_approx(F.unix_micros(F.col("loaded_at").cast("timestamp")), 0.5)).first()[0]
+    early = rows.filter(F.unix_micros(F.col("loaded_at").cast("timestamp")) <= middle)
+    two_runs = str(tmp_path / "two")
+    snapshots.upsert_current_listings(spark, early, two_runs)
+    snapshots.upsert_current_listings(spark, rows, two_runs)
+    rerun = snapshots.upsert_current_listings(spark, rows, two_runs)
+    once = snapshots.upsert_current_listings(spark, rows, str(tmp_path / "one"))
+    assert sorted(rerun.collect()) == sorted(once.collect())
+
+
+def test_parsers_agree_with_ansi_off(spark):
+    from pyspark.sql import functions as F
+
+    from lodgekit.functions.parsing import leading_number, parse_decimal_or_nan, parse_price
+
+    df = spark.createDataFrame([("$1,250.00",), ("USD 85",), (" 4.90",), ("N/A",), ("1.5 baths",), (None,)], "v string")
+    exprs = [parse_price(F.col("v")), parse_decimal_or_nan(F.col("v")), leading_number(F.col("v"))]
+    on = [tuple(r) for r in df.select(*exprs).collect()]
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        off = [tuple(r) for r in df.select(*exprs).collect()]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert on == off
