@@ -15,7 +15,7 @@ from lodgekit.plans.cleaning import snapshots
 from lodgekit.sources.tables import read_table
 
 MAX_TERMS = 1_000_000
-MAX_INLINE_TERMS = 10_000
+MAX_INLINE_TERMS = 256
 
 
 def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,13 +45,15 @@ def review_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_review_counts(reviews(spark, tables_dir))
 
 
-def review_scores(distinct_reviews: DataFrame, terms: DataFrame, max_inline: int) -> DataFrame:
-    """Per review: ``matched`` terms and their weight sum.
+def review_scores(reviews_df: DataFrame, terms: DataFrame, max_inline: int) -> DataFrame:
+    """Per review row (copies included): ``matched`` terms and their weight sum.
 
-    A term list of at most ``max_inline`` rows (checked) is inlined as a literal map and
-    every comment is scored in place with higher-order functions, so no token row is ever
-    materialised or joined.  Larger lists fall back to exploding tokens and joining them to
-    the term list (broadcast when small enough).
+    A term list of at most ``max_inline`` rows (checked) is inlined as a literal map and each
+    comment is scored in place with higher-order functions, so no token row is materialised
+    and nothing is joined; map lookups scan the keys, which is why only short lists are
+    inlined.  Longer lists are matched by exploding tokens and joining them to the term list
+    (broadcast when small enough); tokens are summed back per input row, whose tokens all
+    sit in one task, so the aggregation is complete before its shuffle.
     """
     tokens = letter_tokens("comments")
     rows = terms.limit(max_inline + 1).collect()
@@ -63,20 +65,21 @@ def review_scores(distinct_reviews: DataFrame, terms: DataFrame, max_inline: int
             F.filter(tokens, lambda t: F.map_contains_key(weights, t)),
             lambda t: F.element_at(weights, t),
         )
-        return distinct_reviews.select(
+        return reviews_df.select(
             "listing_id",
             "review_id",
             F.size(hits).cast("bigint").alias("matched"),
             F.aggregate(hits, F.lit(0.0), lambda acc, w: acc + w).alias("weight_sum"),
         )
-    exploded = distinct_reviews.select(
-        "listing_id", "review_id", F.explode_outer(tokens).alias("term")
+    numbered = reviews_df.withColumn("__row", F.monotonically_increasing_id())
+    exploded = numbered.select(
+        "listing_id", "review_id", "__row", F.explode_outer(tokens).alias("term")
     )
     joined = exploded.join(broadcast_if_small(terms, MAX_TERMS), "term", "left")
-    return joined.groupBy("listing_id", "review_id").agg(
+    return joined.groupBy("__row", "listing_id", "review_id").agg(
         F.count("weight").alias("matched"),
         F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight_sum"),
-    )
+    ).drop("__row")
 
 
 def review_sentiment_per_listing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -146,14 +146,16 @@ def test_sentiment_inline_and_join_paths_agree(spark):
         (3, 11, "   "),
         (4, 11, "très bien, great"),
         (5, 12, ""),
+        (1, 10, "Great GREAT stay, awful noise"),
     ]
     df = spark.createDataFrame(rows, "review_id long, listing_id long, comments string")
     terms = spark.createDataFrame(
         [("great", 1.0), ("awful", -1.0), ("très", 0.5)], "term string, weight double"
     )
-    inline = {(r.review_id, r.matched, r.weight_sum) for r in reviews.review_scores(df, terms, 10).collect()}
-    joined = {(r.review_id, r.matched, r.weight_sum) for r in reviews.review_scores(df, terms, 0).collect()}
-    assert inline == joined == {(1, 3, 1.0), (2, 0, 0.0), (3, 0, 0.0), (4, 2, 1.5), (5, 0, 0.0)}
+    inline = sorted((r.review_id, r.matched, r.weight_sum) for r in reviews.review_scores(df, terms, 10).collect())
+    joined = sorted((r.review_id, r.matched, r.weight_sum) for r in reviews.review_scores(df, terms, 0).collect())
+    want = [(1, 3, 1.0), (1, 3, 1.0), (2, 0, 0.0), (3, 0, 0.0), (4, 2, 1.5), (5, 0, 0.0)]
+    assert inline == joined == want
 
 
 def test_constant_categories_are_left_out_of_model_inputs(spark):
