@@ -86,16 +86,17 @@ def review_sentiment_per_listing(spark: SparkSession, tables_dir: str) -> DataFr
     """Tone of each listing's reviews from a weighted term list.
 
     Comments become lower-case letter runs; every occurrence of a listed term adds its
-    weight.  Each review is scored where it is read, then only ``(listing, review, count,
-    sum)`` is shuffled, once, by listing: copies are dropped and listings summed within
-    that one partitioning.
+    weight.  Each review row is scored where it is read, so only ``(listing, review, count,
+    sum)`` rows are shuffled: copies are dropped by an aggregation keyed by review (copies
+    combine inside each task first) and listings are summed by a partial aggregation, so a
+    listing holding most reviews is still combined per task before its total.
     """
     raw = reviews(spark, tables_dir).select("review_id", "listing_id", "comments")
     terms = read_table(spark, tables_dir, "sentiment_terms").select(
         F.lower("term").alias("term"), "weight"
     )
     scored = review_scores(raw, terms, MAX_INLINE_TERMS)
-    distinct = scored.repartition("listing_id").dropDuplicates(["listing_id", "review_id"])
+    distinct = scored.dropDuplicates(["listing_id", "review_id"])
     per_listing = distinct.groupBy("listing_id").agg(
         F.count("*").cast("bigint").alias("reviews"),
         F.sum("matched").cast("bigint").alias("matched_terms"),
@@ -110,15 +111,15 @@ def review_sentiment_per_listing(spark: SparkSession, tables_dir: str) -> DataFr
 def review_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stated review count of each scrape record against reviews on file up to its date.
 
-    Both sides are hash-partitioned by listing once.  Within that partitioning, review
-    copies are dropped, reviews are reduced to counts per ``(listing, review_date)``, scrape
-    records are de-duplicated, and one cumulative window per listing runs over the union of
-    both, so no review is paired with every record of its listing.
+    Review copies are dropped and reviews reduced to counts per ``(listing, review_date)``
+    by aggregations that combine inside each task before shuffling; scrape records are
+    de-duplicated the same way.  One cumulative window per listing then runs over the union
+    of both, holding at most one row per review day and per scrape, so no review is paired
+    with the records of its listing and a listing with most of the reviews stays small.
     """
     per_day = (
         reviews(spark, tables_dir)
         .select(F.col("listing_id").alias("id"), "review_id", F.col("review_date").alias("day"))
-        .repartition("id")
         .dropDuplicates(["id", "review_id"])
         .groupBy("id", "day")
         .agg(F.count("*").alias("n"))
@@ -126,7 +127,6 @@ def review_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
     recs = (
         snapshots(spark, tables_dir)
         .select("id", "scrape_id", "last_scraped", "number_of_reviews")
-        .repartition("id")
         .dropDuplicates(["id", "scrape_id"])
     )
     events = per_day.select(

@@ -39,10 +39,11 @@ MAX_SCRAPES = 100_000
 def records(df: DataFrame) -> DataFrame:
     """One row per scrape record: copies of ``(id, scrape_id)`` collapsed.
 
-    The rows are hash-partitioned by ``id`` first, so the de-duplication and any later
-    per-listing window or aggregation reuse that partitioning instead of shuffling again.
+    De-duplication is an aggregation, so copies collapse inside each task before the
+    shuffle: even a record delivered a huge number of times reaches the shuffle at most
+    once per task, and later per-listing steps see at most one row per scrape.
     """
-    return df.repartition("id").dropDuplicates(RECORD_KEYS)
+    return df.dropDuplicates(RECORD_KEYS)
 
 
 def positive_price_records(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
@@ -174,8 +175,9 @@ def host_portfolio_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_change_between_scrapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listing's price changes between consecutive scrape records.
 
-    Records are collapsed and paired with the listing's next record by ``last_scraped``
-    within one hash partitioning by ``id`` (one shuffle for both steps).
+    Records are collapsed (copies combined before the shuffle), then paired with the
+    listing's next record by ``last_scraped`` in a window per listing that holds at most one
+    row per scrape.
     """
     recs = records(
         snapshots(spark, tables_dir).select(*RECORD_KEYS, "last_scraped", "price")
@@ -350,9 +352,9 @@ def amenity_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 def amenity_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings and scrape records offering each amenity.
 
-    Scrape records are de-duplicated within one hash partitioning by listing, then exploded;
-    per ``(amenity, listing)`` counts reuse that partitioning, and only those small partial
-    counts are shuffled by amenity, so a near-universal amenity is combined per task first.
+    Scrape records are de-duplicated (copies combined before the shuffle), then exploded;
+    counts per ``(amenity, listing)`` and then per amenity are partial aggregations, so a
+    near-universal amenity is combined inside each task before its totals are shuffled.
     """
     recs = records(snapshots(spark, tables_dir).select(*RECORD_KEYS, "amenities"))
     pairs = recs.select("id", F.explode(amenity_list("amenities")).alias("amenity"))
