@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgekit.functions.hashing import md5_hash_number
+from lodgekit.operators.broadcast import broadcast_if_small
 from lodgekit.operators.quantiles import lower_quantile
 
 BUCKET_BITS = 16
@@ -45,6 +46,9 @@ def stratum_of(value: Column, cuts: list[float]) -> Column:
     return expr.cast("int")
 
 
+MAX_BROADCAST_KEYS = 1_000_000
+
+
 def stratified_hash_split(
     df: DataFrame,
     stratum_col: str,
@@ -55,13 +59,20 @@ def stratified_hash_split(
     """Exact per-stratum split: the first ``round_half_up(share * n)`` rows by
     ``(hash, *order_cols)`` of each stratum are 'train', the rest 'test'.
 
-    Sorting a whole stratum in one task would not scale, so the boundary row is found by
-    selection: one grouped count of ``(stratum, hash >> 16)`` buckets (at most 65,536 per
-    stratum, fixed regardless of data size) locates the bucket holding each boundary; only
-    the rows of that one bucket per stratum are ranked.  Every other row is labelled by
-    comparing its bucket with the boundary bucket.  Copies of a row sort next to each other
-    and may fall on either side.
+    No step sorts a stratum or a group of copies in one task:
+
+    1. one grouped count of ``(stratum, hash >> 16)`` buckets (at most 65,536 per stratum,
+       whatever the data size) locates the bucket holding each stratum's boundary; rows of
+       other buckets are labelled by comparing buckets;
+    2. rows of a boundary bucket are collapsed to distinct keys with their copy counts
+       (copies combine inside each task), ranked by a window over those few keys, and every
+       key entirely before or after the boundary is labelled whole;
+    3. the key the boundary cuts through (at most one per stratum) has its copies numbered
+       per origin task (the task id salts the window) plus per-task offsets, and exactly the
+       needed number of them become 'train'.  Copies are identical, so which copy lands on
+       which side does not change the result.
     """
+    keys = [stratum_col, hash_col, *order_cols]
     bucket = F.shiftright(F.col(hash_col), 32 - BUCKET_BITS)
     hist = (
         df.groupBy(stratum_col, bucket.alias("__b"))
@@ -74,36 +85,70 @@ def stratified_hash_split(
     boundary: dict[int, tuple[int, int]] = {}
     for s, buckets in per_stratum.items():
         buckets.sort()
-        total = sum(n for _, n in buckets)
-        k = int(train_share * total + 0.5)
-        seen = 0
-        chosen = (-1, 0)
+        k = int(train_share * sum(n for _, n in buckets) + 0.5)
+        seen, chosen = 0, (-1, 0)
         for b, n in buckets:
-            if seen + n >= k:
-                chosen = (b, k - seen) if k > 0 else (-1, 0)
+            if k > 0 and seen + n >= k:
+                chosen = (b, k - seen)
                 break
             seen += n
         boundary[s] = chosen
 
     b_of = F.create_map(*[x for s, (b, _) in boundary.items() for x in (F.lit(s), F.lit(b))])
     r_of = F.create_map(*[x for s, (_, r) in boundary.items() for x in (F.lit(s), F.lit(r))])
-    labelled = df.withColumn("__b", bucket).withColumn(
-        "__bb", F.element_at(b_of, F.col(stratum_col))
-    )
+    labelled = df.withColumn("__b", bucket).withColumn("__bb", F.element_at(b_of, F.col(stratum_col)))
     in_boundary = F.col("__b") == F.col("__bb")
     plain = labelled.filter(~in_boundary).withColumn(
         "split", F.when(F.col("__b") < F.col("__bb"), F.lit("train")).otherwise(F.lit("test"))
     )
-    rank = Window.partitionBy(stratum_col).orderBy(hash_col, *order_cols)
-    edge = (
-        labelled.filter(in_boundary)
-        .withColumn("__rn", F.row_number().over(rank))
+
+    edge = labelled.filter(in_boundary).drop("__b", "__bb")
+    before = Window.partitionBy(stratum_col).orderBy(hash_col, *order_cols).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    key_counts = (
+        edge.groupBy(*keys)
+        .agg(F.count("*").alias("__c"))
+        .withColumn("__before", F.coalesce(F.sum("__c").over(before), F.lit(0)))
         .withColumn(
-            "split",
-            F.when(F.col("__rn") <= F.element_at(r_of, F.col(stratum_col)), F.lit("train")).otherwise(
-                F.lit("test")
+            "__train",
+            F.greatest(
+                F.lit(0),
+                F.least(F.col("__c"), F.element_at(r_of, F.col(stratum_col)) - F.col("__before")),
             ),
         )
-        .drop("__rn")
+        .select(*keys, "__c", "__train")
+    )
+    edge = edge.join(broadcast_if_small(key_counts, MAX_BROADCAST_KEYS), keys)
+    whole = edge.filter((F.col("__train") == 0) | (F.col("__train") == F.col("__c"))).withColumn(
+        "split", F.when(F.col("__train") == F.col("__c"), F.lit("train")).otherwise(F.lit("test"))
+    )
+
+    cut = (
+        edge.filter((F.col("__train") > 0) & (F.col("__train") < F.col("__c")))
+        .withColumn("__task", F.spark_partition_id())
+        .withColumn("__mid", F.monotonically_increasing_id())
+    )
+    per_task = cut.groupBy(*keys, "__task").agg(F.count("*").alias("__k"))
+    earlier_tasks = Window.partitionBy(*keys).orderBy("__task").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = per_task.withColumn(
+        "__offset", F.coalesce(F.sum("__k").over(earlier_tasks), F.lit(0))
+    ).drop("__k")
+    local = Window.partitionBy(*keys, "__task").orderBy("__mid")
+    numbered = cut.withColumn("__local", F.row_number().over(local)).join(
+        broadcast_if_small(offsets, MAX_BROADCAST_KEYS), [*keys, "__task"]
+    )
+    split_copies = numbered.withColumn(
+        "split",
+        F.when(F.col("__offset") + F.col("__local") <= F.col("__train"), F.lit("train")).otherwise(
+            F.lit("test")
+        ),
+    )
+    columns = [*df.columns, "split"]
+    return (
+        plain.select(*columns)
+        .unionByName(whole.select(*columns))
+        .unionByName(split_copies.select(*columns))
     )
-    return plain.unionByName(edge).drop("__b", "__bb")

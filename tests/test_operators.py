@@ -51,6 +51,22 @@ def test_regression_metrics_edge_cases(spark):
     assert worse.r2 < 0
 
 
+def brute_force_split(rows, share=0.8):
+    """Sort each stratum by (hash, id, scrape_id) and take the first round-half-up share."""
+    out = []
+    for s in {r[2] for r in rows}:
+        members = sorted((r for r in rows if r[2] == s), key=lambda r: (r[3], r[0], r[1]))
+        k = int(share * len(members) + 0.5)
+        out += [(r[0], r[1], r[2], "train" if i < k else "test") for i, r in enumerate(members)]
+    return sorted(out)
+
+
+def split_rows(spark, rows, partitions):
+    df = spark.createDataFrame(rows, "id long, scrape_id long, stratum int, h long").repartition(partitions)
+    got = stratified_hash_split(df, "stratum", "h", ["id", "scrape_id"]).collect()
+    return sorted((r.id, r.scrape_id, r.stratum, r.split) for r in got)
+
+
 def test_stratified_split_matches_sorting_each_stratum(spark):
     rng = random.Random(3)
     rows = []
@@ -59,18 +75,16 @@ def test_stratified_split_matches_sorting_each_stratum(spark):
         h = rng.randrange(0, 2**32) if i % 7 else 123456789  # many equal hashes
         rows.append((i, i % 5, stratum, h))
     rows += rows[:40]  # copies
-    df = spark.createDataFrame(rows, "id long, scrape_id long, stratum int, h long")
-    got = {(r.id, r.scrape_id, r.split) for r in stratified_hash_split(df, "stratum", "h", ["id", "scrape_id"]).collect()}
-    counts = {}
-    for r in stratified_hash_split(df, "stratum", "h", ["id", "scrape_id"]).collect():
-        counts[(r.stratum, r.split)] = counts.get((r.stratum, r.split), 0) + 1
-    for s in {r[2] for r in rows}:
-        members = sorted((r[3], r[0], r[1]) for r in rows if r[2] == s)
-        k = int(0.8 * len(members) + 0.5)
-        assert counts.get((s, "train"), 0) == k
-        boundary = members[k - 1]
-        for h, i, sc in members:
-            if (h, i, sc) < boundary:
-                assert (i, sc, "train") in got
-            elif (h, i, sc) > boundary:
-                assert (i, sc, "test") in got
+    assert split_rows(spark, rows, 7) == brute_force_split(rows)
+
+
+def test_stratified_split_cuts_through_a_hot_group_of_copies(spark):
+    # one record delivered 500 times sits across the 80% boundary of its stratum
+    rows = [(i, 1, 0, 1000 + i) for i in range(100)]
+    rows += [(5000, 1, 0, 5000)] * 500
+    rows += [(9000 + i, 1, 0, 9000 + i) for i in range(100)]
+    rows += [(20000 + i, 2, 1, 7 * i) for i in range(10)]
+    got = split_rows(spark, rows, 9)
+    assert got == brute_force_split(rows)
+    hot = [r for r in got if r[0] == 5000]
+    assert sum(1 for r in hot if r[3] == "train") == 460
