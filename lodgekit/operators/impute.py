@@ -9,9 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgekit.functions.parsing import is_missing, nan_to_null
+from lodgekit.operators.broadcast import broadcast_if_small
 from lodgekit.operators.quantiles import column_medians, lower_median, require_values
 
 
+MAX_GROUPS = 1_000_000
+
+
 def fill_missing(df: DataFrame, values: dict[str, float]) -> DataFrame:
     """Replace NULL and NaN of each column with its value, in place (one projection)."""
     return df.withColumns(
@@ -45,13 +49,14 @@ def group_median_fill(
 
     Group medians come from one grouped aggregation (partial aggregation per task, so a hot
     group is combined before the shuffle); the global medians from one more pass.  The
-    small per-group table is joined back on the group keys.
+    per-group table, one row per group, is broadcast back after a size check, so rows of a
+    group holding most of the data are not gathered into one task by the join.
     """
     group_medians = df.groupBy(*group_cols).agg(
         *[lower_median(c).alias(f"__gm_{c}") for c in columns]
     )
     overall = column_medians(df, columns)
-    joined = df.join(group_medians, on=group_cols, how="left")
+    joined = df.join(broadcast_if_small(group_medians, MAX_GROUPS), on=group_cols, how="left")
     filled = {
         c: F.coalesce(
             F.col(c),

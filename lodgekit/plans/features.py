@@ -9,6 +9,7 @@ from lodgekit.config import output_path
 from lodgekit.sources.tables import write_and_reload
 from lodgekit.functions.hashing import md5_hash_number
 from lodgekit.functions.parsing import is_missing, leading_number, nan_to_null
+from lodgekit.operators.broadcast import broadcast_if_small
 from lodgekit.operators.columns import columns_by_type, double_columns, string_columns
 from lodgekit.operators.encode import assembled_array, category_counts, fit_dictionaries, index_of, one_hot_block
 from lodgekit.operators.impute import MedianImputer, group_median_fill, mode_value
@@ -35,6 +36,7 @@ from lodgekit.plans.cleaning import (
 from lodgekit.plans.schema import CATEGORICAL_COLUMNS, IMPUTED_COLUMNS, KEY_COLUMNS, LABEL
 
 KEYS = KEY_COLUMNS
+MAX_CATEGORY_ROWS = 100_000
 
 
 def numeric_features(df: DataFrame) -> list[str]:
@@ -325,10 +327,14 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count, RMSE and R-squared of stand-in predictions: the mean price of each room type."""
+    """Count, RMSE and R-squared of stand-in predictions: the mean price of each room type.
+
+    The per-room-type means (one row per type, size-checked) are broadcast to the rows, since
+    one room type holds most listings and a shuffled join would gather it into one task.
+    """
     df = clean_rows(spark, tables_dir).select("room_type", "price")
     means = df.groupBy("room_type").agg(F.avg("price").alias("prediction"))
-    scored = df.join(means, "room_type", "left")
+    scored = df.join(broadcast_if_small(means, MAX_CATEGORY_ROWS), "room_type", "left")
     return metrics_of(scored, "price", "prediction")
 
 

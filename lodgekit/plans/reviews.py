@@ -22,14 +22,20 @@ def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "listing_reviews")
 
 
+MAX_ORPHAN_LISTINGS = 1_000_000
+
+
 def orphan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews whose listing id appears in no snapshot (one row per review).
 
-    Snapshot ids are reduced to distinct values before the anti-join; the few orphans are
-    de-duplicated after it.
+    The anti-join runs on distinct listing ids of both sides (partial aggregation first), so
+    a listing with most of the reviews enters it once.  The orphan ids, few by nature and
+    size-checked, are then broadcast to pick their reviews, and copies are dropped.
     """
-    ids = snapshots(spark, tables_dir).select(F.col("id").alias("listing_id")).distinct()
-    orphans = reviews(spark, tables_dir).join(ids, "listing_id", "left_anti")
+    all_reviews = reviews(spark, tables_dir).select("review_id", "listing_id", "review_date")
+    known = snapshots(spark, tables_dir).select(F.col("id").alias("listing_id")).distinct()
+    orphan_ids = all_reviews.select("listing_id").distinct().join(known, "listing_id", "left_anti")
+    orphans = all_reviews.join(broadcast_if_small(orphan_ids, MAX_ORPHAN_LISTINGS), "listing_id", "left_semi")
     return orphans.select("review_id", "listing_id", "review_date").dropDuplicates(["review_id"])
 
 

@@ -34,6 +34,7 @@ RECORD_KEYS = ["id", "scrape_id"]
 MAX_LANDMARKS = 10_000
 MAX_NEIGHBOURHOODS = 100_000
 MAX_SCRAPES = 100_000
+MAX_PRICE_GROUPS = 1_000_000
 
 
 def records(df: DataFrame) -> DataFrame:
@@ -272,7 +273,7 @@ def approx_distinct_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("listings_est") < SMALL_COUNT) | (F.col("hosts_est") < SMALL_COUNT)
     ).select("scrape_id")
     exact = (
-        rows.join(small, "scrape_id", "left_semi")
+        rows.join(broadcast_if_small(small, MAX_SCRAPES), "scrape_id", "left_semi")
         .groupBy("scrape_id")
         .agg(F.count_distinct("id").alias("listings_x"), F.count_distinct("host_id").alias("hosts_x"))
     )
@@ -470,15 +471,15 @@ def price_outlier_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scrape records priced far from their market: at least 5x, or at most 1/5, the lower
     median positive price of the same scrape date, neighbourhood and room type.
 
-    Group medians are one grouped exact aggregation; the small per-group table is joined
-    back to the records.
+    Group medians are one grouped exact aggregation; the per-group table (size-checked) is
+    broadcast back to the records, so a group holding most records stays spread out.
     """
     recs = positive_price_records(
         spark, tables_dir, "last_scraped", "neighbourhood_cleansed", "room_type"
     )
     group = ["last_scraped", "neighbourhood_cleansed", "room_type"]
     medians = recs.groupBy(*group).agg(lower_median("price").alias("group_median"))
-    joined = recs.join(medians, group)
+    joined = recs.join(broadcast_if_small(medians, MAX_PRICE_GROUPS), group)
     ratio = F.col("price") / F.col("group_median")
     return joined.select(
         *RECORD_KEYS,
