@@ -23,6 +23,7 @@ from pyspark.ml.regression import (
 )
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -259,13 +260,11 @@ def saved_linear_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The saved linear price pipeline, fitting and saving it first if none exists yet."""
     path = output_path(spark, "models", "price_linear")
     try:
-        return load_fitted_pipeline(path)
-    except ValueError:
-        raise
-    except Exception:
+        spark.read.json(f"{path}/metadata").limit(1).collect()
+    except AnalysisException:
         log.info("No saved linear pipeline at %s; fitting one.", path)
         price_model_linear(spark, tables_dir)
-        return load_fitted_pipeline(path)
+    return load_fitted_pipeline(path)
 
 
 def score_saved_linear_model(spark: SparkSession, tables_dir: str) -> DataFrame:
