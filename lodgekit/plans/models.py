@@ -180,13 +180,27 @@ def price_model_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored
 
 
+LEAF_SHARE = 200
+
+
+def min_leaf_rows(train_rows: int) -> int:
+    """Smallest leaf: half a percent of the training rows, at least one row."""
+    return max(1, train_rows // LEAF_SHARE)
+
+
 def boosted_price_pipeline(
-    df: DataFrame, rounds: int = 100, categoricals: list[str] = CATEGORICAL_COLUMNS
+    df: DataFrame,
+    rounds: int = 100,
+    categoricals: list[str] = CATEGORICAL_COLUMNS,
+    min_leaf: int = 1,
 ) -> Pipeline:
     """Boosted trees on log price: 100 rounds, rate 0.1, depth 5 (at most 32 leaves), seed 42.
 
-    Indices enter as categorical features; the last stage maps log predictions back to
-    price units, so a reloaded model returns prices.
+    Indices enter as categorical features; zero is an ordinary value.  MLlib's trees have no
+    L2 shrinkage of leaf values, so a leaf holding one 30x price outlier would keep its full
+    log residual and, after ``exp``, predict thousands for any test row landing there; a
+    minimum leaf size (``min_leaf``, see :func:`min_leaf_rows`) regularises instead.  The
+    last stage maps log predictions back to price units, so a reloaded model returns prices.
     """
     gbt = GBTRegressor(
         featuresCol="features",
@@ -195,6 +209,7 @@ def boosted_price_pipeline(
         maxIter=rounds,
         stepSize=0.1,
         maxDepth=5,
+        minInstancesPerNode=min_leaf,
         seed=SEED,
         maxBins=max_bins_for(df),
     )
@@ -209,8 +224,9 @@ def with_log_label(df: DataFrame) -> DataFrame:
 def price_model_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boosted trees on log price; the fitted pipeline (with back-transform) is saved."""
     df = with_log_label(cleansed_rows(spark, tables_dir))
-    cats = usable_categoricals(train_test(df)[0])
-    pipeline = boosted_price_pipeline(df, categoricals=cats)
+    train = train_test(df)[0]
+    cats = usable_categoricals(train)
+    pipeline = boosted_price_pipeline(df, categoricals=cats, min_leaf=min_leaf_rows(train.count()))
     _, scored = fit_and_score(spark, "price_boosted", pipeline, df)
     return scored
 
@@ -287,7 +303,11 @@ def save_unfitted_boosted_spec(spark: SparkSession, tables_dir: str) -> DataFram
     """
     df = with_log_label(cleansed_rows(spark, tables_dir))
     path = output_path(spark, "specs", "price_boosted")
-    boosted_price_pipeline(df, categoricals=usable_categoricals(df)).write().overwrite().save(path)
+    train = train_test(df)[0]
+    spec = boosted_price_pipeline(
+        df, categoricals=usable_categoricals(train), min_leaf=min_leaf_rows(train.count())
+    )
+    spec.write().overwrite().save(path)
     stages = Pipeline.load(path).getStages()
     rows = [
         (i, type(s).__name__, s.uid, path, sorted(p.name for p in s.extractParamMap()))

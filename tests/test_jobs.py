@@ -77,47 +77,49 @@ def test_feature_importance_ranks_a_price_driver(spark, sf001):
     assert top.feature in {"accommodates", "room_type", "bathrooms", "bedrooms", "beds"}
 
 
-def test_export_records_agree_with_reference_tokenizer(spark, sf001):
-    """Spark's multi-line reading against a direct implementation of the export's CSV rules."""
-
-    def records(text):
-        out, fields, field, i, quoted_field = [], [], [], 0, False
-        n = len(text)
-        at_start = True
-        while i < n:
-            ch = text[i]
-            if at_start and ch == '"':
+def export_records(text):
+    """Records of one export CSV text under the export's quoting rules."""
+    out, fields, field, i = [], [], [], 0
+    n = len(text)
+    at_start = True
+    while i < n:
+        ch = text[i]
+        if at_start and ch == '"':
+            i += 1
+            while i < n:
+                if text[i] == '"':
+                    if i + 1 < n and text[i + 1] == '"':
+                        field.append('"')
+                        i += 2
+                        continue
+                    if i + 1 >= n or text[i + 1] in ",\r\n":
+                        i += 1
+                        break
+                field.append(text[i])
                 i += 1
-                while i < n:
-                    if text[i] == '"':
-                        if i + 1 < n and text[i + 1] == '"':
-                            field.append('"')
-                            i += 2
-                            continue
-                        if i + 1 >= n or text[i + 1] in ",\r\n":
-                            i += 1
-                            break
-                    field.append(text[i])
-                    i += 1
-                at_start = False
-                continue
-            if ch == ",":
-                fields.append("".join(field)); field = []; at_start = True; i += 1
-            elif ch in "\r\n":
-                fields.append("".join(field)); field = []; at_start = True
-                out.append(fields); fields = []
-                i += 2 if text[i:i + 2] == "\r\n" else 1
-            else:
-                field.append(ch); at_start = False; i += 1
-        if field or fields:
-            fields.append("".join(field)); out.append(fields)
-        return out
+            at_start = False
+            continue
+        if ch == ",":
+            fields.append("".join(field)); field = []; at_start = True; i += 1
+        elif ch in "\r\n":
+            fields.append("".join(field)); field = []; at_start = True
+            out.append(fields); fields = []
+            i += 2 if text[i:i + 2] == "\r\n" else 1
+        else:
+            field.append(ch); at_start = False; i += 1
+    if field or fields:
+        fields.append("".join(field)); out.append(fields)
+    return out
+
+
+def test_export_records_agree_with_direct_tokenizer(spark, sf001):
+    """Spark's multi-line reading against a direct tokenizer of the export's CSV rules."""
 
     chunks = spark.read.parquet(os.path.join(sf001, "export_chunks.parquet")).collect()
     expected_bad = set()
     total = 0
     for c in chunks:
-        recs = records(c.body)[1:]
+        recs = export_records(c.body)[1:]
         total += len(recs)
         for k, rec in enumerate(recs, start=1):
             if len(rec) != 25:
