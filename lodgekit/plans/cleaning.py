@@ -285,16 +285,20 @@ def min_nights_after_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cache_selected_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Project the model columns, hold them in memory for repeated passes, report the rows.
 
-    The projection is persisted, materialised by the count, profiled once more from memory
-    (a second pass that does not touch storage) and released when the passes end.
+    The projection is persisted and materialised by the count; a second pass served from
+    memory counts rows per scrape as a load check (the per-scrape counts must add up to the
+    total); the projection is released when the passes end.
     """
     from pyspark import StorageLevel
 
     selected = select_model(snapshots(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         row_count = selected.count()
-        # a later pass served from memory: rows per scrape, as a load check
-        selected.groupBy("scrape_id").count().collect()
+        per_scrape = selected.groupBy("scrape_id").count().agg(F.sum("count")).first()[0] or 0
+        if per_scrape != row_count:
+            raise RuntimeError(
+                f"Load check failed: {per_scrape} rows across scrapes, {row_count} rows held."
+            )
     finally:
         selected.unpersist()
     return spark.range(1).select(F.lit(row_count).cast("bigint").alias("row_count"))
