@@ -488,3 +488,32 @@ def price_outlier_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
         ratio.alias("ratio"),
         ((ratio >= OUTLIER_FACTOR) | (ratio <= 1 / OUTLIER_FACTOR)).alias("outlier"),
     )
+
+
+# Distance bands to the nearest landmark, in km: [0, 1), [1, 2), [2, 5), [5, inf).
+DISTANCE_BANDS = [(0.0, 1.0, "0-1 km"), (1.0, 2.0, "1-2 km"), (2.0, 5.0, "2-5 km"), (5.0, None, "5+ km")]
+
+
+def price_by_landmark_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive prices of scrape records by distance band to the listing's nearest landmark.
+
+    Distances come from :func:`landmark_distances` (one row per listing, latest position);
+    listings without a readable longitude fall in no band and are left out.  Per band:
+    records, listings, exact lower median price and mean price.  Records are collapsed and
+    joined to the per-listing distances by listing id, at most one row per scrape each.
+    """
+    band = None
+    for low, high, label in DISTANCE_BANDS:
+        inside = F.col("distance_km") >= low
+        if high is not None:
+            inside = inside & (F.col("distance_km") < high)
+        band = F.when(inside, F.lit(label)) if band is None else band.when(inside, F.lit(label))
+    distances = landmark_distances(spark, tables_dir).filter(F.col("distance_km").isNotNull())
+    banded = distances.select("id", band.alias("band"))
+    recs = positive_price_records(spark, tables_dir).join(banded, "id")
+    return recs.groupBy("band").agg(
+        F.count("*").cast("bigint").alias("records"),
+        F.count_distinct("id").cast("bigint").alias("listings"),
+        lower_median("price").alias("median_price"),
+        F.avg("price").alias("mean_price"),
+    )
