@@ -103,3 +103,27 @@ def test_parsers_agree_with_ansi_off(spark):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
     assert on == off
+
+
+def test_export_keeps_quoted_empty_text_and_nulls_unquoted_empty(spark, tmp_path):
+    from lodgekit.sources.csv_export import infer_types, read_staged, stage_chunks
+
+    # made-up export chunks for the test: a quoted empty name, an unquoted empty name, a
+    # multi-line description with doubled quotes; the second chunk ends its lines in CRLF
+    lf = 'id,name,description,n\n1,"","line one\nsays ""hi""",3\n2,,plain,\n3,x,"a, b",4\n'
+    crlf = 'id,name,description,n\r\n4,y,"two\r\nlines and\na bare line feed",5\r\n'
+    chunks = spark.createDataFrame(
+        [(7, "f.csv", 1, lf), (8, "g.csv", 2, crlf)],
+        "chunk_id long, file_name string, chunk_no int, body string",
+    )
+    stage_chunks(chunks, str(tmp_path / "stage"))
+    rows = read_staged(spark, str(tmp_path / "stage"), ["id", "name", "description", "n"], str(tmp_path / "pos"))
+    got = sorted((r.chunk_id, r.record_no, r.id, r.name, r.description, r.n, r.malformed) for r in rows.collect())
+    assert got == [
+        (7, 1, "1", "", 'line one\nsays "hi"', "3", False),
+        (7, 2, "2", None, "plain", None, False),
+        (7, 3, "3", "x", "a, b", "4", False),
+        (8, 1, "4", "y", "two\r\nlines and\na bare line feed", "5", False),
+    ]
+    types = {r.column_name: r.inferred_type for r in infer_types(rows, ["id", "name", "description", "n"]).collect()}
+    assert types == {"id": "int", "name": "string", "description": "string", "n": "int"}
