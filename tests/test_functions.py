@@ -61,3 +61,42 @@ def test_amenity_list(spark):
     assert got[0] == ["Wifi", "Kitchen", "Chef’s knife"]
     assert got[1] == ["Wifi", "Hot water, tank", "TV"]
     assert got[2] == [] and got[3] == []
+
+
+def test_parsers_against_direct_grammar_on_random_text(spark):
+    import random
+    import re
+
+    plain = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+    nan = re.compile(r"[+-]?[nN][aA][nN]")
+    space = " \t\n\x0b\x0c\r"
+
+    def trim(s):
+        return re.sub(f"^[{space}]+|[{space}]+$", "", s)
+
+    def price(s):
+        if s is None:
+            return None
+        t = trim(s.replace("$", "").replace(",", ""))
+        return float(t) if plain.fullmatch(t) else None
+
+    def decimal_or_nan(s):
+        if s is None:
+            return None
+        t = trim(s)
+        if plain.fullmatch(t):
+            return float(t)
+        return "nan" if nan.fullmatch(t) else None
+
+    rng = random.Random(11)
+    pieces = list("0123456789") * 3 + ["+", "-", ".", "e", "E", "$", ",", " ", "\t", "NaN", "d", "x"]
+    values = [None, "", " "] + ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 8))) for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = df.select(parse_price(F.col("v")), parse_decimal_or_nan(F.col("v"))).collect()
+    for v, (p, d) in zip(values, got):
+        assert p == price(v), v
+        expected = decimal_or_nan(v)
+        if expected == "nan":
+            assert d is not None and math.isnan(d), v
+        else:
+            assert d == expected, v
