@@ -2,16 +2,20 @@
 
 A window is the ``window`` bytes (100) from some position on.  Sorting all suffixes to that depth,
 most significant digit first, would put equal windows side by side, and a suffix leaves the
-sort as soon as its digits so far are unique.  The passes here do that with digits that many
-suffixes share:
+sort as soon as its digits so far are unique.  The passes here do that for many suffixes at a
+time, in cells of neighbouring windows that share a digit:
 
 1. Every window contains an anchor, the ``GRAM`` bytes in it with the smallest hash.
-   Neighbouring windows mostly agree on their anchor, and equal windows always do, so one
-   digit stands for about 35 suffixes.  Anchors that occur once leave, with all their windows.
-2. The second digit is the whole stretch of text that an anchor's windows cover.  Where two are
-   equal, all windows of the later one are repeats.
-3. Only windows whose anchor recurs inside different stretches, so mainly those at the edges of
-   repeated passages, are told apart one by one, by their full depth.
+   Neighbouring windows mostly agree on their anchor, and equal windows always do, so the
+   anchor is the first digit of a cell of about 35 windows.
+2. The next digit is what all windows of a smaller cell, ``BLOCK`` windows at the same distance
+   from the anchor, have in common: over 90 bytes.
+3. The last is the whole window.
+
+In each pass a cell whose digit is unique leaves, with all its windows.  Where the whole stretch of
+text under two cells is equal, the later one consists of repeats.  Only a cell whose digit
+recurs inside different stretches, so mainly one at the edge of a repeated passage, is split
+for the next pass.
 
 Digits are compared as 64-bit or 128-bit fingerprints: the order among them does not matter, only
 which are equal.  Every task first settles what it can see itself and sends on one row per
@@ -31,18 +35,19 @@ from lodgekit.llm.common import sort_id, whole_text
 from lodgekit.sources.tables import read_table
 
 WINDOW = 100
-GRAM = 36
+GRAM = 30
+BLOCK = 6
 
 # Bytes examined at a time; a longer text is examined whole.
 BYTES_AT_ONCE = 1 << 20
 ROWS_AT_ONCE = 1 << 18
-# A place is a byte position, with a digest of the text above it that tells apart rows
-# repeating a doc_id.
-PLACE_BITS = 44
 
-# What a row says: an anchor competes for the first place; an anchor is known to recur; all
-# windows of an anchor are repeats; an anchor's windows need to be compared one by one.
-COMPETES, RECURS, REPEATS, COMPARE = range(4)
+# A cell is packed into one number that sorts by position: a digest of the text, which tells
+# apart rows repeating a doc_id, the first window, the number of windows after it, and a note.
+MARK_BITS, START_BITS, COUNT_BITS, NOTE_BITS = 15, 38, 8, 2
+# The notes: the cell competes for the first place; its digit is known to recur in different
+# stretches; all its windows are repeats; it has to be split.
+COMPETES, RECURS, REPEATS, SPLIT = range(4)
 
 _VALUES = np.random.default_rng(7).integers(0, 1 << 64, (2, 256), np.uint64, endpoint=False)
 _BASES = (0x9E3779B97F4A7C15 // 8 * 8 + 3, 0xD1B54A32D192ED03 // 8 * 8 + 5)
@@ -92,26 +97,42 @@ class Stretch:
         sums = self._sums[table]
         return _mixed((sums[stop] - sums[start]) * _powers.down[table][start])
 
-    def anchors(self) -> tuple[np.ndarray, ...]:
-        """``text, anchor, first, last``: each anchor and the first and last window that has it."""
-        n, width = len(self.data), self.window - GRAM + 1
+    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every window that ends inside its text, and the anchor of each."""
+        n = len(self.data)
         if n < self.window:
-            return tuple(np.zeros(0, np.int64) for _ in range(4))
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         bits = np.uint64(max(20, n.bit_length()))
         ranked = self.prints(0, slice(0, n - GRAM + 1), slice(GRAM, n + 1)) >> bits << bits
         ranked |= np.arange(len(ranked), dtype=np.uint64)
-        anchor = (_sliding_min(ranked, width) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-        whole = np.ones(n, bool)  # windows that end inside their text
+        least = _sliding_min(ranked, self.window - GRAM + 1)
+        whole = np.ones(n, bool)
         for begin, end in zip(self.begins.tolist(), self.ends.tolist()):
             whole[max(begin, end - self.window + 1) : end] = False
         starts = np.flatnonzero(whole)
-        owner = anchor[starts]
+        return starts, (least[starts] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+
+    def cells(self, starts: np.ndarray, anchor: np.ndarray, block: int | None) -> tuple[np.ndarray, ...]:
+        """``first, count, digit, stretch`` of the cells that the given windows form.
+
+        Without ``block`` a cell is all neighbouring windows of one anchor, else those within
+        the same ``block`` distances from it.
+        """
+        distance = (anchor - starts) // block if block else np.zeros(len(starts), np.int64)
         new = np.ones(len(starts), bool)
-        new[1:] = (owner[1:] != owner[:-1]) | (starts[1:] != starts[:-1] + 1)
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(starts))[: len(first)] - 1
-        lo = starts[first]
-        return np.searchsorted(self.ends, lo, "right"), owner[first], lo, starts[last]
+        new[1:] = (anchor[1:] != anchor[:-1]) | (distance[1:] != distance[:-1]) | (starts[1:] != starts[:-1] + 1)
+        begins = np.flatnonzero(new)
+        count = np.diff(np.append(begins, len(starts)))
+        first, anchor, distance = starts[begins], anchor[begins], distance[begins]
+        if block:
+            common = anchor - distance * block
+            digit = self.prints(0, common, common + self.window - block + 1) + distance.astype(np.uint64)
+        else:
+            digit = self.prints(0, anchor, anchor + GRAM)
+        stretch = self.prints(1, first, first + count - 1 + self.window)
+        # Equal stretches must also have their anchor and their windows in the same place.
+        where = _mixed(((anchor - first) << 32 | count).astype(np.uint64))
+        return first, count, digit.view(np.int64), _mixed(stretch + where).view(np.int64)
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -134,7 +155,7 @@ def _stretches(rows: pd.DataFrame) -> Iterator[tuple[Stretch, slice]]:
         at = end
 
 
-def _later(order: np.ndarray, *digits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _groups(order: np.ndarray, *digits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """In sorted order: where each group of equal digits begins, and the group of each row."""
     new = np.zeros(len(order), bool)
     new[:1] = True
@@ -147,14 +168,22 @@ def _later(order: np.ndarray, *digits: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _repeats(doc: np.ndarray, place: np.ndarray, *digits: np.ndarray) -> np.ndarray:
     """Marks rows for which an earlier place has the same digits."""
     order = np.lexsort((place, doc, *digits))
-    begins, group = _later(order, *digits)
+    begins, group = _groups(order, *digits)
     first = order[begins[group]]
     later = np.zeros(len(order), bool)
     later[order] = (doc[order] != doc[first]) | (place[order] != place[first])
     return later
 
 
-ANCHORS = "digit long, stretch long, doc long, place long, kind int"
+def _in_several(digit: np.ndarray, stretch: np.ndarray) -> np.ndarray:
+    """Marks rows whose digit stands in two or more different stretches."""
+    order = np.lexsort((stretch, digit))
+    begins, group = _groups(order, digit)
+    ends = np.append(begins[1:], len(order))[: len(begins)] - 1
+    several = np.zeros(len(order), bool)
+    ordered = stretch[order]
+    several[order] = (ordered[begins] != ordered[ends])[group]
+    return several
 
 
 def _tables(columns: list[str], arrays: list[np.ndarray]) -> Iterator[pd.DataFrame]:
@@ -166,129 +195,82 @@ def _joined(parts: list[list[np.ndarray]], n: int) -> list[np.ndarray]:
     return [np.concatenate([p[i] for p in parts]) if parts else np.zeros(0, np.int64) for i in range(n)]
 
 
-def find_anchors(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """First two digits of all windows of a task, with what can be settled inside it."""
-    parts = []
-    for rows in batches:
-        docs, marks = rows["doc"].to_numpy(), rows["mark"].to_numpy()
-        for text, at in _stretches(rows):
-            of, anchor, first, last = text.anchors()
-            digit = text.prints(0, anchor, anchor + GRAM)
-            covered = text.prints(1, first, last + WINDOW)
-            # Equal stretches must also have their anchor and their windows in the same place.
-            covered = _mixed(covered + ((anchor - first) << 32 | (last - first)).astype(np.uint64))
-            place = anchor - text.begins[of] + (marks[at][of] << PLACE_BITS)
-            parts.append([digit.view(np.int64), covered.view(np.int64), docs[at][of], place])
-    digit, stretch, doc, place = _joined(parts, 4)
-    repeats = _repeats(doc, place, digit, stretch)
-    kind = np.where(repeats, REPEATS, COMPETES)
-    firsts = np.flatnonzero(~repeats)
-    several = _in_several(digit[firsts], stretch[firsts])
-    kind[firsts[several]] = COMPARE
-    known = np.unique(digit[firsts[several]])
-    # What is settled only passes through the next step, so it is spread evenly over it.
-    digit = np.where(kind == COMPETES, digit, doc * 31 + place)
-    zeros = np.zeros(len(known), np.int64)
-    arrays = [digit, stretch, doc, place, kind], [known, zeros, zeros, zeros, zeros + RECURS]
-    for group in arrays:
-        yield from _tables(["digit", "stretch", "doc", "place", "kind"], group)
+CELLS = "digit long, stretch long, doc long, cell long"
 
 
-def _in_several(digit: np.ndarray, stretch: np.ndarray) -> np.ndarray:
-    """Marks rows whose anchor stands in two or more different stretches."""
-    order = np.lexsort((stretch, digit))
-    begins, group = _later(order, digit)
-    ends = np.append(begins[1:], len(order))[: len(begins)] - 1
-    several = np.zeros(len(order), bool)
-    ordered = stretch[order]
-    several[order] = (ordered[begins] != ordered[ends])[group]
-    return several
+def cells_of(block: int | None):
+    """A task function: digits of the cells in question, with what can be settled at once.
 
+    Takes ``doc, mark, data`` and, after the first pass, ``split``: the cells to divide.
+    """
 
-def settle_anchors(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare anchors across tasks: returns repeated ones and those to compare by window."""
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = []
+        for rows in batches:
+            docs, marks = rows["doc"].to_numpy(), rows["mark"].to_numpy()
+            for text, at in _stretches(rows):
+                starts, anchor = text.anchors()
+                if block:
+                    asked = np.zeros(len(text.data) + 1, np.int64)
+                    for begin, cells in zip(text.begins.tolist(), rows["split"].iloc[at]):
+                        first, count = _unpacked(cells)
+                        asked[first + begin] += 1
+                        np.subtract.at(asked, first + begin + count, 1)
+                    asked = np.cumsum(asked)[starts] > 0
+                    starts, anchor = starts[asked], anchor[asked]
+                first, count, digit, stretch = text.cells(starts, anchor, block)
+                of = np.searchsorted(text.ends, first, "right")
+                cell = marks[at][of] << START_BITS | (first - text.begins[of])
+                cell = (cell << COUNT_BITS | (count - 1)) << NOTE_BITS
+                parts.append([digit, stretch, docs[at][of], cell])
+        digit, stretch, doc, cell = _joined(parts, 4)
+        repeats = _repeats(doc, cell, digit, stretch)
+        firsts = np.flatnonzero(~repeats)
+        several = firsts[_in_several(digit[firsts], stretch[firsts])]
+        recurring = np.unique(digit[several])
+        note = np.where(repeats, REPEATS, COMPETES)
+        note[several] = SPLIT
+        # What is settled only passes through the next step, so it is spread evenly over it.
+        digit = np.where(note == COMPETES, digit, doc * 31 + cell)
+        stretch = np.where(note == COMPETES, stretch, 0)
+        zeros = np.zeros(len(recurring), np.int64)
+        for arrays in ([digit, stretch, doc, cell | note], [recurring, zeros, zeros, zeros + RECURS]):
+            yield from _tables(["digit", "stretch", "doc", "cell"], arrays)
+
+    return run
+
+
+def _unpacked(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First window in the text and number of windows of packed cells."""
+    first = cells >> (COUNT_BITS + NOTE_BITS) & ((1 << START_BITS) - 1)
+    return first, (cells >> NOTE_BITS & ((1 << COUNT_BITS) - 1)) + 1
+
+
+def settle(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Compare cells across tasks; returns those that are repeats or have to be split."""
     parts = []
     for rows in batches:
-        settled = rows["kind"].isin([REPEATS, COMPARE])
-        yield rows.loc[settled, ["doc", "place", "kind"]]
-        parts.append([rows.loc[~settled, c].to_numpy() for c in ("digit", "stretch", "doc", "place", "kind")])
-    digit, stretch, doc, place, kind = _joined(parts, 5)
-    recurs = np.isin(digit, digit[kind == RECURS])
-    rivals = np.flatnonzero(kind == COMPETES)
-    digit, stretch, doc, place, recurs = (a[rivals] for a in (digit, stretch, doc, place, recurs))
-    repeats = _repeats(doc, place, digit, stretch)
-    compare = ~repeats & (recurs | _in_several(digit, stretch))
-    out = repeats | compare
-    kinds = np.where(repeats, REPEATS, COMPARE)
-    yield from _tables(["doc", "place", "kind"], [doc[out], place[out], kinds[out]])
-
-
-WINDOWS = "digit long, digit2 long, doc long, place long, size int"
-
-
-def compare_windows(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Repeated stretches (``size`` over 0), and full-depth digits of windows still in question."""
-    parts, spans = [], []
-    for rows in batches:
-        docs, marks = rows["doc"].to_numpy(), rows["mark"].to_numpy()
-        for text, at in _stretches(rows):
-            of, anchor, first, last = text.anchors()
-            found = rows["found"].iloc[at]
-            row = np.repeat(np.arange(len(found)), found.map(len))
-            told = np.concatenate(found.tolist())
-            place = (told >> 2) + text.begins[row]
-            index = np.searchsorted(anchor + of * len(text.data), place + row * len(text.data))
-            base = (marks[at] << PLACE_BITS) - text.begins
-            whole = index[told & 3 == REPEATS]
-            spans.append([docs[at][of[whole]], first[whole] + base[of[whole]], last[whole] - first[whole] + WINDOW])
-            asked = index[told & 3 == COMPARE]
-            count = last[asked] - first[asked] + 1
-            start = np.repeat(first[asked] - np.cumsum(count) + count, count) + np.arange(count.sum())
-            owner = np.repeat(of[asked], count)
-            digits = [text.prints(t, start, start + WINDOW).view(np.int64) for t in (0, 1)]
-            parts.append([*digits, docs[at][owner], start + base[owner]])
-    digit, digit2, doc, place = _joined(parts, 4)
-    repeats = _repeats(doc, place, digit, digit2)
-    spans += [_runs(doc[repeats], place[repeats])]
-    columns = ["digit", "digit2", "doc", "place", "size"]
-    first = ~repeats
-    yield from _tables(columns, [digit[first], digit2[first], doc[first], place[first], np.zeros(first.sum(), int)])
-    doc, place, size = _joined(spans, 3)
-    yield from _tables(columns, [doc * 31 + place, doc, doc, place, size])
-
-
-def _runs(doc: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
-    """Single windows as spans, neighbours joined."""
-    order = np.lexsort((place, doc))
-    doc, place = doc[order], place[order]
-    new = np.ones(len(doc), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (place[1:] > place[:-1] + 1)
+        passed = rows["cell"] & 3 >= REPEATS
+        yield rows.loc[passed, ["doc", "cell"]]
+        parts.append([rows.loc[~passed, c].to_numpy() for c in ("digit", "stretch", "doc", "cell")])
+    digit, stretch, doc, cell = _joined(parts, 4)
+    rival = cell & 3 == COMPETES
+    recurs = np.isin(digit[rival], digit[~rival])
+    digit, stretch, doc, cell = digit[rival], stretch[rival], doc[rival], cell[rival]
+    repeats = _repeats(doc, cell, digit, stretch)
+    split = ~repeats & (recurs | _in_several(digit, stretch))
+    yield from _tables(["doc", "cell"], [doc[repeats], cell[repeats] | REPEATS])
+    yield from _tables(["doc", "cell"], [doc[split], cell[split] | SPLIT])
+
+
+def _union(cells: np.ndarray) -> list[tuple[int, int]]:
+    """Maximal byte runs under the windows of packed cells."""
+    first, count = _unpacked(np.sort(cells))
+    end = np.maximum.accumulate(first + count - 1 + WINDOW)
+    new = np.ones(len(first), bool)
+    new[1:] = first[1:] > end[:-1]
     begins = np.flatnonzero(new)
-    ends = np.append(begins[1:], len(doc))[: len(begins)] - 1
-    return [doc[begins], place[begins], place[ends] - place[begins] + WINDOW]
-
-
-def settle_windows(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare windows across tasks: returns all repeated spans."""
-    parts = []
-    for rows in batches:
-        settled = rows["size"] > 0
-        yield rows.loc[settled, ["doc", "place", "size"]]
-        parts.append([rows.loc[~settled, c].to_numpy() for c in ("digit", "digit2", "doc", "place")])
-    digit, digit2, doc, place = _joined(parts, 4)
-    repeats = _repeats(doc, place, digit, digit2)
-    yield from _tables(["doc", "place", "size"], _runs(doc[repeats], place[repeats]))
-
-
-def _union(spans: Iterable) -> list[tuple[int, int]]:
-    """Maximal runs covered by ``(start, size)`` spans."""
-    runs: list[tuple[int, int]] = []
-    for start, size in sorted(spans):
-        if runs and start <= runs[-1][1]:
-            runs[-1] = (runs[-1][0], max(runs[-1][1], start + size))
-        else:
-            runs.append((start, start + size))
-    return runs
+    return list(zip(first[begins].tolist(), end[np.append(begins[1:], len(first)) - 1].tolist()))
 
 
 def with_repeats_removed(docs: DataFrame) -> DataFrame:
@@ -302,28 +284,28 @@ def with_repeats_removed(docs: DataFrame) -> DataFrame:
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     data = whole_text().cast("binary")
-    # Three steps read the texts; they share this one shuffle.
-    texts = docs.select(
-        sort_id().alias("doc"), F.pmod(F.xxhash64(data), F.lit(1 << 16)).alias("mark"), data.alias("data")
-    ).repartition(parts, "doc", "mark")
-    at, mark = F.col("place").bitwiseAND((1 << PLACE_BITS) - 1), F.shiftright("place", PLACE_BITS)
-
-    anchors = texts.mapInPandas(find_anchors, ANCHORS).repartition(parts, "digit")
-    told = anchors.mapInPandas(settle_anchors, "doc long, place long, kind int")
-    found = told.groupBy("doc", mark.alias("mark")).agg(
-        F.array_sort(F.collect_set(F.shiftleft(at, 2) + F.col("kind"))).alias("found")
-    )
-    windows = texts.join(found.hint("shuffle_hash"), ["doc", "mark"]).mapInPandas(compare_windows, WINDOWS)
-    repeated = windows.repartition(parts, "digit").mapInPandas(settle_windows, "doc long, place long, size long")
-    spans = repeated.groupBy("doc", mark.alias("mark")).agg(
-        F.collect_set(F.struct(at.alias("start"), "size")).alias("spans")
-    )
+    mark = F.pmod(F.xxhash64(data), F.lit(1 << MARK_BITS)).alias("mark")
+    # Every pass reads the texts; they all share this one shuffle.
+    texts = docs.select(sort_id().alias("doc"), mark, data.alias("data")).repartition(parts, "doc", "mark")
+
+    def by_text(cells: DataFrame, note: int, name: str) -> DataFrame:
+        mark = F.shiftright("cell", START_BITS + COUNT_BITS + NOTE_BITS).alias("mark")
+        cells = cells.where(F.col("cell").bitwiseAND(3) == note)
+        return cells.groupBy("doc", mark).agg(F.collect_set("cell").alias(name)).hint("shuffle_hash")
+
+    told, repeats = None, None
+    for block in (None, BLOCK, 1):
+        asked = texts if told is None else texts.join(by_text(told, SPLIT, "split"), ["doc", "mark"])
+        cells = asked.mapInPandas(cells_of(block), CELLS).repartition(parts, "digit")
+        told = cells.mapInPandas(settle, "doc long, cell long")
+        repeats = told if repeats is None else repeats.union(told)
+    spans = by_text(repeats, REPEATS, "spans")
 
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             removed, kept = [], []
             for data, spans in zip(rows["data"], rows["spans"]):
-                runs = _union((s["start"], s["size"]) for s in spans) if spans is not None else []
+                runs = _union(spans) if spans is not None else []
                 edges = [0, *(edge for run in runs for edge in run), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 removed.append([{"start": a, "end": b} for a, b in runs])
