@@ -284,8 +284,8 @@ def with_repeats_removed(docs: DataFrame) -> DataFrame:
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     data = whole_text().cast("binary")
-    mark = F.pmod(F.xxhash64(data), F.lit(1 << MARK_BITS)).alias("mark")
-    # Every pass reads the texts; they all share this one shuffle.
+    mark = F.xxhash64(data).bitwiseAND((1 << MARK_BITS) - 1).alias("mark")
+    # Every pass reads the texts; they share this one shuffle, as no key can be null.
     texts = docs.select(sort_id().alias("doc"), mark, data.alias("data")).repartition(parts, "doc", "mark")
 
     def by_text(cells: DataFrame, note: int, name: str) -> DataFrame:
