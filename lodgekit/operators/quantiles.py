@@ -41,6 +41,50 @@ def column_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]
     return {c: row[c] for c in columns}
 
 
+# Values that one exact quantile aggregate may hold; brackets with more are narrowed first.
+MAX_BRACKET_VALUES = 1_000_000
+BRACKET_ACCURACY = 10_000
+
+
+def bracketed_medians(
+    df: DataFrame, columns: list[str], max_values: int = MAX_BRACKET_VALUES
+) -> dict[str, float | None]:
+    """Exact lower medians of columns whose values are nearly all different.
+
+    An approximate quantile with a known rank error brackets each median; counting the values
+    below the bracket tells which of the few inside it is the median.  Memory is bounded by
+    ``max_values``: while a bracket holds more, it is bracketed again, which narrows it a
+    thousandfold a pass.
+    """
+    values = df.select(*[nan_to_null(F.col(_quoted(c)).cast("double")).alias(f"v{i}") for i, c in enumerate(columns)])
+    counts = values.agg(*[F.count(c).alias(c) for c in values.columns]).first()
+    # Per column: bracket, rank of the median among the values inside, and their number.
+    state = {c: (float("-inf"), float("inf"), (counts[c] + 1) // 2, counts[c]) for c in values.columns if counts[c]}
+
+    def inside(c: str, low: float, high: float) -> Column:
+        return F.when((F.col(c) >= low) & (F.col(c) <= high), F.col(c))
+
+    while wide := {c: s for c, s in state.items() if s[3] > max_values and s[0] < s[1]}:
+        shares = {c: [max(0.0, min(1.0, rank / n + d / BRACKET_ACCURACY)) for d in (-2, 2)] for c, (_, _, rank, n) in wide.items()}
+        edges = values.agg(
+            *[F.percentile_approx(inside(c, *wide[c][:2]), shares[c], BRACKET_ACCURACY).alias(c) for c in wide]
+        ).first()
+        found = values.agg(
+            *[F.count_if((F.col(c) >= wide[c][0]) & (F.col(c) < edges[c][0])).alias(f"below_{c}") for c in wide],
+            *[F.count(inside(c, *edges[c])).alias(c) for c in wide],
+        ).first()
+        for c in wide:
+            state[c] = (*edges[c], wide[c][2] - found[f"below_{c}"], found[c])
+    exact = {
+        c: F.expr(f"percentile_disc({(rank - 0.5) / n!r}) WITHIN GROUP (ORDER BY {c})") for c, (_, _, rank, n) in state.items()
+    }
+    if not exact:
+        return dict.fromkeys(columns)
+    narrowed = values.select(*[inside(c, *state[c][:2]).alias(c) for c in state])
+    row = narrowed.agg(*[median.alias(c) for c, median in exact.items()]).first().asDict()
+    return {c: row.get(f"v{i}") for i, c in enumerate(columns)}
+
+
 def require_values(values: dict[str, float | None], what: str = "median") -> None:
     """Fail naming the first column that has no value to learn a statistic from."""
     for column, value in values.items():

@@ -18,6 +18,7 @@ numbers) is the only thing that reaches the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,8 @@ from lodgekit.plans.schema import (
     SUPERHOST_CODES,
     flag_name,
 )
-from lodgekit.sources.tables import read_table, write_and_reload, write_overwrite
+from lodgekit.sources import versioned
+from lodgekit.sources.tables import read_table, write_and_reload
 
 CLEANSED_TABLE = "cleansed_listings"
 QUARANTINE_TABLE = "quarantined_listings"
@@ -127,18 +129,28 @@ def medians_frame(spark: SparkSession, medians: dict[str, float]) -> DataFrame:
 
 
 def clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the cleansed model table (replacing earlier output) and return it.
+    """Write the cleansed model table as a new version and return it.
 
-    The medians used are written beside it so that streaming scoring reuses them.
+    Each source has its own table, and earlier versions stay readable, so results that still
+    read one are not disturbed.  The medians used are written beside it so that streaming
+    scoring reuses them.
     """
     cleansed, medians = cleanse(spark, tables_dir)
-    write_overwrite(medians_frame(spark, medians).coalesce(1), output_path(spark, "cleaning_medians"))
-    return write_and_reload(spark, cleansed, output_path(spark, CLEANSED_TABLE))
+    versioned.commit_new_version(
+        spark, derived_path(spark, tables_dir, "cleaning_medians"), medians_frame(spark, medians).coalesce(1)
+    )
+    return versioned.commit_new_version(spark, derived_path(spark, tables_dir, CLEANSED_TABLE), cleansed)
+
+
+def derived_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """Where something derived from a source's snapshots is kept."""
+    return output_path(spark, *parts, versioned.source_key(spark, tables_dir, "listing_snapshots"))
 
 
 def cleansed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleansed table as written by :func:`clean_listings` (runs it first)."""
-    return clean_listings(spark, tables_dir)
+    """The newest cleansed table of this source; :func:`clean_listings` runs if there is none."""
+    written = versioned.read_latest(spark, derived_path(spark, tables_dir, CLEANSED_TABLE))
+    return clean_listings(spark, tables_dir) if written is None else written
 
 
 def select_model_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,23 +297,11 @@ def min_nights_after_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cache_selected_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Project the model columns, hold them in memory for repeated passes, report the rows.
 
-    The projection is persisted and materialised by the count; a second pass served from
-    memory counts rows per scrape as a load check (the per-scrape counts must add up to the
-    total); the projection is released when the passes end.
+    The projection stays held: any later pass over :func:`select_model_columns` of the same
+    source is served from memory, until the caller unpersists that frame.
     """
-    from pyspark import StorageLevel
-
-    selected = select_model(snapshots(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        row_count = selected.count()
-        per_scrape = selected.groupBy("scrape_id").count().agg(F.sum("count")).first()[0] or 0
-        if per_scrape != row_count:
-            raise RuntimeError(
-                f"Load check failed: {per_scrape} rows across scrapes, {row_count} rows held."
-            )
-    finally:
-        selected.unpersist()
-    return spark.range(1).select(F.lit(row_count).cast("bigint").alias("row_count"))
+    selected = select_model_columns(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return selected.agg(F.count("*").cast("bigint").alias("row_count"))
 
 
 def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from lodgekit.operators.columns import columns_by_type, double_columns, string_c
 from lodgekit.operators.encode import assembled_array, category_counts, fit_dictionaries, index_of, one_hot_block
 from lodgekit.operators.impute import MedianImputer, group_median_fill, mode_value
 from lodgekit.operators.metrics import regression_metrics as metrics_of
-from lodgekit.operators.quantiles import lower_median
+from lodgekit.operators.quantiles import bracketed_medians, lower_median
 from lodgekit.operators.split import (
     hash_split_label,
     quantile_cuts,
@@ -25,6 +25,7 @@ from lodgekit.operators.split import (
 from lodgekit.plans.cleaning import (
     cleanse,
     cleansed_rows,
+    derived_path,
     parse_model,
     price_positive,
     select_model,
@@ -140,7 +141,7 @@ def train_only_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     train, test = rows.filter(train_split()), rows.filter(~train_split())
     model = Pipeline(stages=[MedianImputer(inputCols=IMPUTED_COLUMNS)]).fit(train)
-    model.write().overwrite().save(output_path(spark, "models", "train_medians"))
+    model.write().overwrite().save(derived_path(spark, tables_dir, "models", "train_medians"))
     medians = model.stages[0].getMedians()
     gaps = test.agg(*[F.count_if(is_missing(c)).alias(c) for c in IMPUTED_COLUMNS])
     entries = F.array(
@@ -176,14 +177,17 @@ def auto_fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fill value of every model feature by type, and how many gaps it fills.
 
     Numbers take their exact lower median (written as decimal text), text its most frequent
-    value (ties to the smallest).  All statistics come from one aggregation pass.
+    value (ties to the smallest).  Coordinates are nearly all different, so their medians are
+    bracketed first; all other statistics come from one aggregation pass.
     """
     df = parse_model(select_model(snapshots(spark, tables_dir))).drop(LABEL)
     numeric = double_columns(df.schema)
     text = string_columns(df.schema)
     aggs = []
+    spread = bracketed_medians(df, [c for c in numeric if c in ("latitude", "longitude")])
     for i, c in enumerate(numeric):
-        aggs += [lower_median(c).alias(f"v{i}"), F.count_if(is_missing(c)).alias(f"g{i}")]
+        median = F.lit(spread[c]).cast("double") if c in spread else lower_median(c)
+        aggs += [median.alias(f"v{i}"), F.count_if(is_missing(c)).alias(f"g{i}")]
     for j, c in enumerate(text):
         aggs += [mode_value(c).alias(f"t{j}"), F.count_if(F.col(c).isNull()).alias(f"h{j}")]
     wide = df.agg(*aggs)

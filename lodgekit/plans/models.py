@@ -27,13 +27,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgekit.config import output_path
 from lodgekit.functions.hashing import md5_hash_number
 from lodgekit.operators.columns import double_columns
 from lodgekit.operators.metrics import regression_metrics
-from lodgekit.plans.cleaning import cleansed_rows
+from lodgekit.plans.cleaning import cleansed_rows, derived_path
 from lodgekit.plans.schema import CATEGORICAL_COLUMNS, LABEL
-from lodgekit.sources.tables import write_overwrite
+from lodgekit.sources import versioned
 
 log = logging.getLogger(__name__)
 
@@ -81,40 +80,33 @@ def train_test(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def indexer(categoricals: list[str]) -> StringIndexer:
+def indexer() -> StringIndexer:
+    """Indexes every category column, so a NULL or unseen value excludes its row in any model."""
     return StringIndexer(
-        inputCols=categoricals,
-        outputCols=_index_cols(categoricals),
+        inputCols=CATEGORICAL_COLUMNS,
+        outputCols=_index_cols(CATEGORICAL_COLUMNS),
         handleInvalid="skip",
         stringOrderType="frequencyDesc",
     )
 
 
 def one_hot_stages(numeric: list[str], categoricals: list[str] = CATEGORICAL_COLUMNS) -> list:
-    """Index, one-hot (k-1 slots), then assemble one-hot blocks before numeric columns."""
-    if not categoricals:
-        return [VectorAssembler(inputCols=numeric, outputCol="features", handleInvalid="skip")]
-    return [
-        indexer(categoricals),
-        OneHotEncoder(
-            inputCols=_index_cols(categoricals), outputCols=_ohe_cols(categoricals), dropLast=True
-        ),
-        VectorAssembler(
-            inputCols=_ohe_cols(categoricals) + numeric, outputCol="features", handleInvalid="skip"
-        ),
-    ]
+    """Index all categories, one-hot ``categoricals`` (k-1 slots), assemble them before numerics."""
+    encoder = OneHotEncoder(
+        inputCols=_index_cols(categoricals), outputCols=_ohe_cols(categoricals), dropLast=True
+    )
+    assembler = VectorAssembler(
+        inputCols=_ohe_cols(categoricals) + numeric, outputCol="features", handleInvalid="skip"
+    )
+    return [indexer(), encoder, assembler] if categoricals else [indexer(), assembler]
 
 
 def indexed_stages(numeric: list[str], categoricals: list[str] = CATEGORICAL_COLUMNS) -> list:
-    """Index categories and assemble the indices (as categorical features) with numerics."""
-    if not categoricals:
-        return [VectorAssembler(inputCols=numeric, outputCol="features", handleInvalid="skip")]
-    return [
-        indexer(categoricals),
-        VectorAssembler(
-            inputCols=_index_cols(categoricals) + numeric, outputCol="features", handleInvalid="skip"
-        ),
-    ]
+    """Index all categories; assemble those of ``categoricals`` (as such) with the numerics."""
+    assembler = VectorAssembler(
+        inputCols=_index_cols(categoricals) + numeric, outputCol="features", handleInvalid="skip"
+    )
+    return [indexer(), assembler]
 
 
 def max_bins_for(df: DataFrame, floor: int = 32) -> int:
@@ -123,39 +115,56 @@ def max_bins_for(df: DataFrame, floor: int = 32) -> int:
     return max([floor] + [int(row[c]) for c in CATEGORICAL_COLUMNS])
 
 
-def report(spark: SparkSession, name: str, test: DataFrame, scored: DataFrame) -> DataFrame:
-    """Write and log rows in, rows scored, RMSE and R2 of a model's held-out predictions."""
-    metrics = regression_metrics(scored, "price", "prediction")
-    summary = metrics.select(
-        F.lit(name).alias("model"),
-        F.lit(test.count()).cast("bigint").alias("rows_in"),
-        F.col("n").alias("rows_scored"),
-        "rmse",
-        "r2",
+def held_out_metrics(test: DataFrame, scored: DataFrame) -> DataFrame:
+    """One row: rows in, rows scored, RMSE and R2 of held-out predictions in price units."""
+    rows_in = F.lit(test.count()).cast("bigint").alias("rows_in")
+    return regression_metrics(scored, "price", "prediction").select(
+        rows_in, F.col("n").cast("bigint").alias("rows_scored"), "rmse", "r2"
     )
-    path = output_path(spark, "reports", name)
-    write_overwrite(summary.coalesce(1), path)
-    row = spark.read.parquet(path).first()
-    log.info("%s: rows_in=%s rows_scored=%s rmse=%s r2=%s", name, *row[1:])
-    return summary
 
 
 def fit_and_score(
-    spark: SparkSession, name: str, pipeline: Pipeline, df: DataFrame
+    spark: SparkSession, tables_dir: str, name: str, pipeline: Pipeline, df: DataFrame
 ) -> tuple[PipelineModel, DataFrame]:
-    """Fit on training rows, save the fitted pipeline (overwriting), score the test rows."""
+    """Fit on training rows, save the fitted pipeline (overwriting), score the test rows.
+
+    The scored rows are written once, as a new version; the report and the caller read them.
+    """
     train, test = train_test(df)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = pipeline.fit(train)
     finally:
         train.unpersist()
-    model.write().overwrite().save(output_path(spark, "models", name))
-    scored = model.transform(test).select(*OUTPUT)
-    report(spark, name, test, scored)
+    model.write().overwrite().save(derived_path(spark, tables_dir, "models", name))
+    scored = versioned.commit_new_version(
+        spark, derived_path(spark, tables_dir, "predictions", name), model.transform(test).select(*OUTPUT)
+    )
+    summary = versioned.commit_new_version(
+        spark, derived_path(spark, tables_dir, "reports", name), held_out_metrics(test, scored).coalesce(1)
+    )
+    log.info("%s: %s", name, summary.first())
     return model, scored
 
 
+def model_metrics(spark: SparkSession, tables_dir: str, name: str, fit) -> DataFrame:
+    """The newest report of a model for this source; the model is fitted if there is none."""
+    path = derived_path(spark, tables_dir, "reports", name)
+    if versioned.latest_commit(spark, path)[0] == 0:
+        fit(spark, tables_dir)
+    return versioned.read_latest(spark, path)
+
+
+def price_model_linear_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of the linear price model, with rows in and rows scored."""
+    return model_metrics(spark, tables_dir, "price_linear", price_model_linear)
+
+
+def price_model_boosted_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of the boosted price model, with rows in and rows scored."""
+    return model_metrics(spark, tables_dir, "price_boosted", price_model_boosted)
+
+
 def linear_price_pipeline(
     df: DataFrame,
     reg_param: float = 0.0,
@@ -176,7 +185,7 @@ def price_model_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unregularised least squares on price; saved, then scored on held-out listings."""
     df = cleansed_rows(spark, tables_dir)
     cats = usable_categoricals(train_test(df)[0])
-    _, scored = fit_and_score(spark, "price_linear", linear_price_pipeline(df, categoricals=cats), df)
+    _, scored = fit_and_score(spark, tables_dir, "price_linear", linear_price_pipeline(df, categoricals=cats), df)
     return scored
 
 
@@ -227,7 +236,7 @@ def price_model_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = train_test(df)[0]
     cats = usable_categoricals(train)
     pipeline = boosted_price_pipeline(df, categoricals=cats, min_leaf=min_leaf_rows(train.count()))
-    _, scored = fit_and_score(spark, "price_boosted", pipeline, df)
+    _, scored = fit_and_score(spark, tables_dir, "price_boosted", pipeline, df)
     return scored
 
 
@@ -244,7 +253,7 @@ def random_forest_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     cats = usable_categoricals(train_test(df)[0])
     pipeline = Pipeline(stages=indexed_stages(numeric_inputs(df), cats) + [forest])
-    _, scored = fit_and_score(spark, "price_forest", pipeline, df)
+    _, scored = fit_and_score(spark, tables_dir, "price_forest", pipeline, df)
     return scored
 
 
@@ -256,7 +265,7 @@ def glm_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     cats = usable_categoricals(train_test(df)[0])
     pipeline = Pipeline(stages=one_hot_stages(numeric_inputs(df), cats) + [glm])
-    _, scored = fit_and_score(spark, "price_glm", pipeline, df)
+    _, scored = fit_and_score(spark, tables_dir, "price_glm", pipeline, df)
     return scored
 
 
@@ -274,7 +283,7 @@ def load_fitted_pipeline(path: str) -> PipelineModel:
 
 def saved_linear_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The saved linear price pipeline, fitting and saving it first if none exists yet."""
-    path = output_path(spark, "models", "price_linear")
+    path = derived_path(spark, tables_dir, "models", "price_linear")
     try:
         spark.read.json(f"{path}/metadata").limit(1).collect()
     except AnalysisException:
@@ -286,14 +295,12 @@ def saved_linear_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
 def score_saved_linear_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch scoring: every cleansed row through the saved linear pipeline.
 
-    The scored rows are written as Parquet, replacing earlier output.
+    The scored rows are written as a new version of this source's scored table.
     """
     model = saved_linear_model(spark, tables_dir)
     df = cleansed_rows(spark, tables_dir)
     scored = model.transform(df).select(*OUTPUT)
-    path = output_path(spark, "scored_listings")
-    write_overwrite(scored, path)
-    return spark.read.parquet(path)
+    return versioned.commit_new_version(spark, derived_path(spark, tables_dir, "scored_listings"), scored)
 
 
 def save_unfitted_boosted_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,7 +309,7 @@ def save_unfitted_boosted_spec(spark: SparkSession, tables_dir: str) -> DataFram
     Returns one row per stage of the reloaded specification.
     """
     df = with_log_label(cleansed_rows(spark, tables_dir))
-    path = output_path(spark, "specs", "price_boosted")
+    path = derived_path(spark, tables_dir, "specs", "price_boosted")
     train = train_test(df)[0]
     spec = boosted_price_pipeline(
         df, categoricals=usable_categoricals(train), min_leaf=min_leaf_rows(train.count())
@@ -395,7 +402,7 @@ def cross_validated_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
         model = cv.fit(train)
     finally:
         train.unpersist()
-    model.bestModel.write().overwrite().save(output_path(spark, "models", "price_linear_cv"))
+    model.bestModel.write().overwrite().save(derived_path(spark, tables_dir, "models", "price_linear_cv"))
     rows = [
         (float(pm[lr.regParam]), float(pm[lr.elasticNetParam]), float(m))
         for pm, m in zip(grid, model.avgMetrics)

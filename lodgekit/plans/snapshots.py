@@ -85,28 +85,20 @@ def with_active_flag(current: DataFrame) -> DataFrame:
     """``active`` is true for listings seen in the newest scrape of the table."""
     newest = current.agg(F.max("last_scraped")).first()[0]
     return current.select(
-        *CURRENT_COLUMNS, (F.col("last_scraped") == F.lit(newest)).alias("active")
+        *CURRENT_COLUMNS, (F.col("last_scraped") == F.lit(newest).cast("date")).alias("active")
     )
 
 
 def upsert_current_listings(spark: SparkSession, snapshots_df: DataFrame, table_path: str) -> DataFrame:
-    """Merge the rows loaded since the last run into the current-listings table.
+    """Merge a load of snapshot rows into the current-listings table.
 
-    The table keeps one row per id, the one with the greatest ``last_scraped``; a late row of
-    an older scrape never replaces a newer one.  Each run merges only rows whose
-    ``loaded_at`` is past the high-water mark of the last committed version and commits a new
-    version, so a rerun after a stop gives the same table.
+    The table keeps one row per id, the one with the greatest ``last_scraped``.  Every row given
+    is merged, whenever it was loaded, so loads may come in any order or more than once.
+    Each run commits a new version, so a rerun after a stop gives the same table.
     """
-    _, high_water = versioned.latest_commit(spark, table_path)
-    incoming = snapshots_df.select(*CURRENT_COLUMNS, "loaded_at")
-    if high_water is not None:
-        incoming = incoming.filter(F.col("loaded_at") > F.lit(high_water))
-    new_high = incoming.agg(F.max("loaded_at")).first()[0]
     current = versioned.read_latest(spark, table_path)
-    if new_high is None:
-        return current
-    merged = merge_newest(current, incoming.drop("loaded_at"), "id", "last_scraped")
-    return versioned.commit_new_version(spark, table_path, merged, new_high)
+    merged = merge_newest(current, snapshots_df.select(*CURRENT_COLUMNS), "id", "last_scraped")
+    return versioned.commit_new_version(spark, table_path, merged)
 
 
 def current_listings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -468,7 +460,7 @@ OUTLIER_FACTOR = 5.0
 
 
 def price_outlier_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scrape records priced far from their market: at least 5x, or at most 1/5, the lower
+    """The scrape records priced far from their market: at least 5x, or at most 1/5, the lower
     median positive price of the same scrape date, neighbourhood and room type.
 
     Group medians are one grouped exact aggregation; the per-group table (size-checked) is
@@ -486,8 +478,7 @@ def price_outlier_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
         "price",
         "group_median",
         ratio.alias("ratio"),
-        ((ratio >= OUTLIER_FACTOR) | (ratio <= 1 / OUTLIER_FACTOR)).alias("outlier"),
-    )
+    ).where((F.col("ratio") >= OUTLIER_FACTOR) | (F.col("ratio") <= 1 / OUTLIER_FACTOR))
 
 
 # Distance bands to the nearest landmark, in km: [0, 1), [1, 2), [2, 5), [5, inf).

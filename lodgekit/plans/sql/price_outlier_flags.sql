@@ -4,6 +4,6 @@ WITH rec AS (
 pos AS (SELECT * FROM rec WHERE price > 0 AND NOT isnan(price)),
 m AS (SELECT last_scraped, neighbourhood_cleansed, room_type, quantile_disc(price, 0.5) AS group_median
       FROM pos GROUP BY 1, 2, 3)
-SELECT pos.id, pos.scrape_id, pos.price, m.group_median, pos.price / m.group_median AS ratio,
-       pos.price / m.group_median >= 5.0 OR pos.price / m.group_median <= 1 / 5.0 AS outlier
+SELECT pos.id, pos.scrape_id, pos.price, m.group_median, pos.price / m.group_median AS ratio
 FROM pos JOIN m USING (last_scraped, neighbourhood_cleansed, room_type)
+WHERE pos.price / m.group_median >= 5.0 OR pos.price / m.group_median <= 1 / 5.0

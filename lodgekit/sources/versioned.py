@@ -7,12 +7,27 @@ place, and a rerun produces the same next version.  Readers see the newest commi
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 COMMIT_SCHEMA = "version bigint, high_water timestamp_ntz"
 
 
+def source_key(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A short key for a source table as it now stands: its address, time of change and size.
+
+    Tables and models derived from a source are kept under its key, so sources never mix and
+    a changed source is derived anew.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    status = system.getFileStatus(path)
+    state = (str(status.getPath()), status.getModificationTime(), system.getContentSummary(path).getLength())
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+
+
 def _commits(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/_commits")
@@ -36,7 +51,7 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(f"{path}/v={version:08d}")
 
 
-def commit_new_version(spark: SparkSession, path: str, df: DataFrame, high_water) -> DataFrame:
+def commit_new_version(spark: SparkSession, path: str, df: DataFrame, high_water=None) -> DataFrame:
     """Write ``df`` as the next version, then record the commit; returns the written table."""
     version, _ = latest_commit(spark, path)
     target = f"{path}/v={version + 1:08d}"

@@ -3,26 +3,25 @@
 import pytest
 from pyspark.ml import PipelineModel
 
-from lodgekit.config import output_path
 from lodgekit.plans import cleaning, features, models
 
 
 def test_unfitted_pipeline_is_refused(spark, sf001):
     models.save_unfitted_boosted_spec(spark, sf001).collect()
     with pytest.raises(ValueError, match="not fitted"):
-        models.load_fitted_pipeline(output_path(spark, "specs", "price_boosted"))
+        models.load_fitted_pipeline(cleaning.derived_path(spark, sf001, "specs", "price_boosted"))
 
 
 def test_train_only_medians_reload_with_the_pipeline(spark, sf001):
     rows = {r.column_name: r.median for r in features.train_only_medians(spark, sf001).collect()}
-    stage = PipelineModel.load(output_path(spark, "models", "train_medians")).stages[0]
+    stage = PipelineModel.load(cleaning.derived_path(spark, sf001, "models", "train_medians")).stages[0]
     assert stage.getMedians() == rows
 
 
 def test_clean_listings_rerun_leaves_one_copy(spark, sf001):
     first = cleaning.clean_listings(spark, sf001).count()
     second = cleaning.clean_listings(spark, sf001).count()
-    stored = spark.read.parquet(output_path(spark, cleaning.CLEANSED_TABLE)).count()
+    stored = cleaning.cleansed_rows(spark, sf001).count()
     assert first == second == stored
 
 
@@ -127,3 +126,70 @@ def test_export_keeps_quoted_empty_text_and_nulls_unquoted_empty(spark, tmp_path
     ]
     types = {r.column_name: r.inferred_type for r in infer_types(rows, ["id", "name", "description", "n"]).collect()}
     assert types == {"id": "int", "name": "string", "description": "string", "n": "int"}
+
+
+def test_loads_may_arrive_newest_first(spark, sf001, tmp_path):
+    from lodgekit.plans import snapshots
+
+    rows = cleaning.snapshots(spark, sf001)
+    newest = rows.filter("loaded_at >= TIMESTAMP_NTZ'2024-09-01'")
+    backwards, once = str(tmp_path / "backwards"), str(tmp_path / "once")
+    snapshots.upsert_current_listings(spark, newest, backwards)
+    table = snapshots.upsert_current_listings(spark, rows.filter("loaded_at < TIMESTAMP_NTZ'2024-09-01'"), backwards)
+    assert sorted(table.collect()) == sorted(snapshots.upsert_current_listings(spark, rows, once).collect())
+
+
+def test_sources_keep_their_own_tables_and_models(spark, sf001, odd):
+    first = models.price_model_linear(spark, sf001)
+    before = sorted(first.collect())
+    models.price_model_linear(spark, odd).collect()
+    cleaning.clean_listings(spark, sf001)
+    assert sorted(first.collect()) == before
+    again = {(r.id, r.scrape_id): r.prediction for r in models.score_saved_linear_model(spark, sf001).collect()}
+    assert all(again[r.id, r.scrape_id] == pytest.approx(r.prediction) for r in before)
+    metrics = models.price_model_linear_metrics(spark, sf001).first()
+    squares = [(r.price - r.prediction) ** 2 for r in before]
+    assert metrics.rows_scored == len(before)
+    assert metrics.rmse == pytest.approx((sum(squares) / len(squares)) ** 0.5)
+
+
+def test_rows_without_a_constant_category_are_not_scored(spark):
+    from pyspark.ml import Pipeline
+
+    rows = [(t, "a", "b" if i % 2 else "c", "t", float(i)) for i, t in enumerate(["t", None] * 10)]
+    columns = ["host_is_superhost", "host_identity_verified", "room_type", "instant_bookable", "beds"]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns[:-1]) + ", beds double")
+    for stages in (models.one_hot_stages, models.indexed_stages):
+        fitted = Pipeline(stages=stages(["beds"], models.usable_categoricals(df))).fit(df)
+        assert fitted.transform(df).count() == 10
+
+
+def test_long_malformed_record_is_counted(spark):
+    from pyspark.sql import functions as F
+
+    from lodgekit.sources.csv_export import field_count
+
+    # made-up malformed record: a long quoted field with many quotes and commas
+    text = '1,"' + 'say ""hi"", ' * 100_000 + '",x'
+    assert spark.createDataFrame([(text,)], "r string").select(field_count(F.col("r"))).first()[0] == 3
+
+
+def test_export_line_ends_may_be_mixed(spark, tmp_path):
+    from lodgekit.sources.csv_export import read_staged, stage_chunks
+
+    # made-up export chunk: the header ends in LF, the records in CRLF
+    chunks = spark.createDataFrame([(1, "id,name\n1,a\r\n2,\r\n")], "chunk_id long, body string")
+    stage_chunks(chunks, str(tmp_path / "stage"))
+    rows = read_staged(spark, str(tmp_path / "stage"), ["id", "name"], str(tmp_path / "positions"))
+    assert sorted((r.id, r.name) for r in rows.collect()) == [("1", "a"), ("2", None)]
+
+
+def test_bracketed_medians_are_exact(spark):
+    import random
+
+    from lodgekit.operators.quantiles import bracketed_medians
+
+    draw = random.Random(5)
+    values = [draw.gauss(0, 1) for _ in range(20_000)]
+    df = spark.createDataFrame([(v, None) for v in values] + [(float("nan"), None)], "a double, b double")
+    assert bracketed_medians(df, ["a", "b"], max_values=50) == {"a": sorted(values)[9_999], "b": None}
