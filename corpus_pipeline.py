@@ -36,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids per document, and the text as it reads when decoded from them."""
-    return byte_bpe.decoded(byte_bpe.encoded(docs))
+    return byte_bpe.encoded(docs)
 
 
 STAGES = [

@@ -29,10 +29,10 @@ SPLIT_PATTERN = (
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Matches and words remembered per Python worker before the memory is started afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 # Characters split at a time and array cells merged at a time; both bound memory.
-CHARS_AT_ONCE = 4_000_000
-CELLS_AT_ONCE = 1 << 19
+CHARS_AT_ONCE = 2_000_000
+CELLS_AT_ONCE = 1 << 18
 
 _NONE = np.int64(1) << 62
 
@@ -97,27 +97,43 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids))
 
     def _learn_words(self, words: set[str]) -> dict[str, tuple[int, ...]]:
-        """Remember the ids of words as they are encoded after a space."""
-        new = {word: self._split(" " + word) for word in words - self._words.keys()}
-        self._learn(set(chain.from_iterable(new.values())))
-        ids = self._seen.__getitem__
-        self._words.update((w, tuple(chain.from_iterable(map(ids, m)))) for w, m in new.items())
-        return self._words
+        """Remember the ids of words as they are encoded after a space.
+
+        A word of letters is one match together with its space, and a single mark, digit or
+        line end behind it is the next; only other words need the pattern.
+        """
+        new = words - self._words.keys()
+        stems = {word: word if word.isalpha() else word[:-1] for word in new}
+        plain = {word: stem for word, stem in stems.items() if stem.isalpha()}
+        self._words.update(self._merged_ids({s: f" {s}" for s in plain.values() if s not in self._words}))
+        split = {word: self._split(f" {word}") for word in new - plain.keys()}
+        self._learn({word[-1] for word, stem in plain.items() if word is not stem})
+        self._learn(set(chain.from_iterable(split.values())))
+        known, ids = self._words, self._seen.__getitem__
+        known.update({w: known[stem] + ids(w[-1]) for w, stem in plain.items() if w is not stem})
+        known.update({w: tuple(chain.from_iterable(map(ids, matches))) for w, matches in split.items()})
+        return known
 
     def _learn(self, matches: set[str]) -> None:
+        self._seen.update(self._merged_ids({match: match for match in matches - self._seen.keys()}))
+
+    def _merged_ids(self, matches: dict[str, str]) -> dict[str, tuple[int, ...]]:
+        """Token ids of each match, under its name."""
+        found: dict[str, tuple[int, ...]] = {}
         by_size: dict[int, list[tuple[str, bytes]]] = {}
-        for match in matches - self._seen.keys():
+        for name, match in matches.items():
             data = match.encode("utf-8", "surrogatepass")
             if (rank := self.ranks.get(data)) is not None:
-                self._seen[match] = (rank,)
+                found[name] = (rank,)
             else:
-                by_size.setdefault(max(2, (len(data) - 1).bit_length()), []).append((match, data))
+                by_size.setdefault(max(2, (len(data) - 1).bit_length()), []).append((name, data))
         for bits, group in by_size.items():
             step = max(1, CELLS_AT_ONCE >> bits)
             for at in range(0, len(group), step):
                 part = group[at : at + step]
                 merged = self._merge([data for _, data in part], 1 << bits)
-                self._seen.update(zip((match for match, _ in part), merged))
+                found.update(zip((name for name, _ in part), merged))
+        return found
 
     def _rank(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
         """Tree keys of pairs: the merged rank, then the position, so ties go to the left."""
@@ -204,32 +220,30 @@ def _texts(batch: pd.DataFrame) -> list[str]:
     return [text or "" for text in batch["text"]]
 
 
+def _parts(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """A batch in pieces of about ``CHARS_AT_ONCE`` characters, at least one row each."""
+    sizes = np.cumsum([len(text or "") for text in batch["text"]]) // CHARS_AT_ONCE
+    for _, part in batch.groupby(sizes, sort=False):
+        yield part
+
+
 def encoded(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
-    """``doc_id`` and ``token_ids array<int>`` per document, whole texts, no special tokens.
+    """``doc_id``, ``token_ids array<int>`` and ``text`` as it reads when decoded from the ids.
 
-    A missing or empty text has no tokens.  One row in, one row out.
+    Whole texts, no special tokens.  A missing or empty text has no tokens and decodes to an
+    empty one.  One row in, one row out.
     """
     coder = _vocabulary(docs.sparkSession, _rank_file(rank_file))
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ids = list(coder().encode_batch(_texts(batch)))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "token_ids": pd.Series(ids, batch.index)})
-
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, token_ids array<int>")
-
-
-def decoded(rows: DataFrame, rank_file: str | None = None) -> DataFrame:
-    """``rows`` (``doc_id, token_ids``) plus ``text``, read back from the ids alone."""
-    coder = _vocabulary(rows.sparkSession, _rank_file(rank_file))
-
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [coder().decode(ids.tolist()).decode("utf-8", "replace") for ids in batch["token_ids"]]
-            yield batch.assign(text=texts)
+        bpe = coder()
+        for part in (part for batch in batches for part in _parts(batch)):
+            ids = [np.array(i, np.int32) for i in bpe.encode_batch(_texts(part))]
+            texts = [bpe.decode(i.tolist()).decode("utf-8", "replace") for i in ids]
+            yield pd.DataFrame({"doc_id": part["doc_id"], "token_ids": ids, "text": texts})
 
     schema = "doc_id long, token_ids array<int>, text string"
-    return rows.select("doc_id", "token_ids").mapInPandas(run, schema)
+    return docs.select("doc_id", "text").mapInPandas(run, schema)
 
 
 def round_trip_digests(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
