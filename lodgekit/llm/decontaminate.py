@@ -28,9 +28,9 @@ MIN_SIMILARITY = 0.8
 # Items of fewer words are too short to tell from chance and are not searched for.
 MIN_ITEM_WORDS = 5
 
-# 16 samples of 3 embedded words find 97 of 100 items with a tenth of their words edited, and
-# every unedited one.
-REPEATS = 16
+# 40 samples of 3 embedded words find over nine in ten items with a tenth of their words edited,
+# and every unedited one.
+REPEATS = 40
 SAMPLES = 3
 # Items searched for in one pass over the documents; more items take more passes.
 ITEMS_AT_ONCE = 50_000
