@@ -228,7 +228,9 @@ def look_up(store: TokenStore, keys: DataFrame) -> DataFrame:
         return pd.DataFrame(found, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     routed = keys.select(sort_id().alias("doc_id")).mapInPandas(route, "doc_id long, at long")
-    return routed.groupBy("at").applyInPandas(
+    # Keys are few bytes but many reads, so they are spread by shard rather than by size.
+    parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return routed.repartition(parts, "at").groupBy("at").applyInPandas(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long"
     )
 
