@@ -101,10 +101,10 @@ def one_hot_stages(numeric: list[str], categoricals: list[str] = CATEGORICAL_COL
     return [indexer(), encoder, assembler] if categoricals else [indexer(), assembler]
 
 
-def indexed_stages(numeric: list[str], categoricals: list[str] = CATEGORICAL_COLUMNS) -> list:
-    """Index all categories; assemble those of ``categoricals`` (as such) with the numerics."""
+def indexed_stages(numeric: list[str]) -> list:
+    """Index all categories and assemble them, as categories, with the numerics."""
     assembler = VectorAssembler(
-        inputCols=_index_cols(categoricals) + numeric, outputCol="features", handleInvalid="skip"
+        inputCols=_index_cols(CATEGORICAL_COLUMNS) + numeric, outputCol="features", handleInvalid="skip"
     )
     return [indexer(), assembler]
 
@@ -115,6 +115,15 @@ def max_bins_for(df: DataFrame, floor: int = 32) -> int:
     return max([floor] + [int(row[c]) for c in CATEGORICAL_COLUMNS])
 
 
+def fit_pipeline(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit on ``train``, giving tree stages a bin for every category found there.
+
+    The pipeline itself holds no setting that depends on rows, so a saved one fits any data.
+    """
+    trees = [stage for stage in pipeline.getStages() if stage.hasParam("maxBins")]
+    return pipeline.fit(train, {stage.maxBins: max_bins_for(train) for stage in trees})
+
+
 def held_out_metrics(test: DataFrame, scored: DataFrame) -> DataFrame:
     """One row: rows in, rows scored, RMSE and R2 of held-out predictions in price units."""
     rows_in = F.lit(test.count()).cast("bigint").alias("rows_in")
@@ -133,7 +142,7 @@ def fit_and_score(
     train, test = train_test(df)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = pipeline.fit(train)
+        model = fit_pipeline(pipeline, train)
     finally:
         train.unpersist()
     model.write().overwrite().save(derived_path(spark, tables_dir, "models", name))
@@ -189,41 +198,33 @@ def price_model_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored
 
 
-LEAF_SHARE = 200
-
-
-def min_leaf_rows(train_rows: int) -> int:
-    """Smallest leaf: half a percent of the training rows, at least one row."""
-    return max(1, train_rows // LEAF_SHARE)
+# Smallest share of the training rows that a leaf of the boosted trees may hold.
+LEAF_SHARE = 0.005
 
 
 def boosted_price_pipeline(
-    df: DataFrame,
-    rounds: int = 100,
-    categoricals: list[str] = CATEGORICAL_COLUMNS,
-    min_leaf: int = 1,
+    df: DataFrame, rounds: int = 100, label: str = "label", leaf_share: float = LEAF_SHARE
 ) -> Pipeline:
     """Boosted trees on log price: 100 rounds, rate 0.1, depth 5 (at most 32 leaves), seed 42.
 
     Indices enter as categorical features; zero is an ordinary value.  MLlib's trees have no
     L2 shrinkage of leaf values, so a leaf holding one 30x price outlier would keep its full
     log residual and, after ``exp``, predict thousands for any test row landing there; a
-    minimum leaf size (``min_leaf``, see :func:`min_leaf_rows`) regularises instead.  The
-    last stage maps log predictions back to price units, so a reloaded model returns prices.
+    minimum leaf size (``leaf_share``) regularises instead.  The last stage maps log
+    predictions back to price units, so a reloaded model returns prices.
     """
     gbt = GBTRegressor(
         featuresCol="features",
-        labelCol="label",
+        labelCol=label,
         predictionCol="log_prediction",
         maxIter=rounds,
         stepSize=0.1,
         maxDepth=5,
-        minInstancesPerNode=min_leaf,
+        minWeightFractionPerNode=leaf_share,
         seed=SEED,
-        maxBins=max_bins_for(df),
     )
     back = SQLTransformer(statement="SELECT *, exp(log_prediction) AS prediction FROM __THIS__")
-    return Pipeline(stages=indexed_stages(numeric_inputs(df), categoricals) + [gbt, back])
+    return Pipeline(stages=indexed_stages(numeric_inputs(df)) + [gbt, back])
 
 
 def with_log_label(df: DataFrame) -> DataFrame:
@@ -233,10 +234,7 @@ def with_log_label(df: DataFrame) -> DataFrame:
 def price_model_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boosted trees on log price; the fitted pipeline (with back-transform) is saved."""
     df = with_log_label(cleansed_rows(spark, tables_dir))
-    train = train_test(df)[0]
-    cats = usable_categoricals(train)
-    pipeline = boosted_price_pipeline(df, categoricals=cats, min_leaf=min_leaf_rows(train.count()))
-    _, scored = fit_and_score(spark, tables_dir, "price_boosted", pipeline, df)
+    _, scored = fit_and_score(spark, tables_dir, "price_boosted", boosted_price_pipeline(df), df)
     return scored
 
 
@@ -249,10 +247,8 @@ def random_forest_price(spark: SparkSession, tables_dir: str) -> DataFrame:
         numTrees=40,
         maxDepth=8,
         seed=SEED,
-        maxBins=max_bins_for(df),
     )
-    cats = usable_categoricals(train_test(df)[0])
-    pipeline = Pipeline(stages=indexed_stages(numeric_inputs(df), cats) + [forest])
+    pipeline = Pipeline(stages=indexed_stages(numeric_inputs(df)) + [forest])
     _, scored = fit_and_score(spark, tables_dir, "price_forest", pipeline, df)
     return scored
 
@@ -304,17 +300,12 @@ def score_saved_linear_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def save_unfitted_boosted_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Persist the unfitted boosted pipeline (bins sized from the data), overwriting.
+    """Persist the unfitted boosted pipeline, overwriting, to be fitted later on any rows.
 
     Returns one row per stage of the reloaded specification.
     """
-    df = with_log_label(cleansed_rows(spark, tables_dir))
     path = derived_path(spark, tables_dir, "specs", "price_boosted")
-    train = train_test(df)[0]
-    spec = boosted_price_pipeline(
-        df, categoricals=usable_categoricals(train), min_leaf=min_leaf_rows(train.count())
-    )
-    spec.write().overwrite().save(path)
+    boosted_price_pipeline(with_log_label(cleansed_rows(spark, tables_dir))).write().overwrite().save(path)
     stages = Pipeline.load(path).getStages()
     rows = [
         (i, type(s).__name__, s.uid, path, sorted(p.name for p in s.extractParamMap()))
@@ -436,41 +427,29 @@ def split_gain_shares(ensemble, n_features: int) -> list[float]:
     return [t / grand if grand > 0 else 0.0 for t in totals]
 
 
-def feature_importance_top(spark: SparkSession, tables_dir: str, count: int = 1) -> DataFrame:
-    """Features ranked by their share of boosted-tree split gain for price; keep the top ``count``.
+def rank_features(rows: DataFrame, count: int, rounds: int = 100) -> list[tuple[int, str, float]]:
+    """``(rank, feature, importance)`` of the features with the largest shares of split gain.
 
-    The cleansed prices keep rare 6x-30x outliers that carry most of the price variance.
-    Under squared loss, and with deep trees grown for many rounds, split gain mostly measures
-    how well a column isolates those few rows, ranking noise above what drives typical
-    prices.  The importance model therefore uses absolute loss (trees fit the sign of the
-    residual, i.e. the median structure) and stays coarse: 30 rounds of depth-4 trees whose
-    leaves hold at least 1% of the rows.
-    Indexed categories are single slots, so every slot maps back to its source column.
+    Leaves may be of any size here: a minimum would keep a feature from explaining its own rare
+    values, and others would be credited for them.  Indexed categories are single slots, so
+    every slot maps back to its source column.
     """
-    df = cleansed_rows(spark, tables_dir)
-    numeric = numeric_inputs(df)
-    n_rows = df.count()
-    gbt = GBTRegressor(
-        featuresCol="features",
-        labelCol=LABEL,
-        lossType="absolute",
-        maxIter=30,
-        stepSize=0.1,
-        maxDepth=4,
-        minInstancesPerNode=max(1, n_rows // 100),
-        seed=SEED,
-        maxBins=max_bins_for(df),
-    )
-    rows = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cats = usable_categoricals(rows)
-        model = Pipeline(stages=indexed_stages(numeric, cats) + [gbt]).fit(rows)
+        model = fit_pipeline(boosted_price_pipeline(rows, rounds, LABEL, leaf_share=0.0), rows)
     finally:
         rows.unpersist()
-    names = cats + numeric
-    shares = split_gain_shares(model.stages[-1], len(names))
+    names = CATEGORICAL_COLUMNS + numeric_inputs(rows)
+    shares = split_gain_shares(model.stages[-2], len(names))
     ranked = sorted(zip(names, shares), key=lambda t: (-t[1], t[0]))[:count]
-    return spark.createDataFrame(
-        [(i, n, float(v)) for i, (n, v) in enumerate(ranked, start=1)],
-        "rank int, feature string, importance double",
-    )
+    return [(i, name, float(share)) for i, (name, share) in enumerate(ranked, start=1)]
+
+
+def feature_importance_top(spark: SparkSession, tables_dir: str, count: int = 1) -> DataFrame:
+    """Features ranked by their share of boosted-tree split gain for price; keep the top ``count``.
+
+    The model is that of :func:`price_model_boosted` but for its minimum leaf size, fitted on all
+    cleansed rows with price itself as the label.  Cleansed prices keep their outliers, which weigh on the ranking.
+    """
+    ranked = rank_features(cleansed_rows(spark, tables_dir), count)
+    return spark.createDataFrame(ranked, "rank int, feature string, importance double")

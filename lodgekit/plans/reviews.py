@@ -15,7 +15,8 @@ from lodgekit.plans.cleaning import snapshots
 from lodgekit.sources.tables import read_table
 
 MAX_TERMS = 1_000_000
-MAX_INLINE_TERMS = 256
+# Weights are summed as decimals, so weights that cancel out give exactly zero.
+WEIGHT_TYPE = "decimal(18,9)"
 
 
 def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,40 +52,22 @@ def review_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_review_counts(reviews(spark, tables_dir))
 
 
-def review_scores(reviews_df: DataFrame, terms: DataFrame, max_inline: int) -> DataFrame:
-    """Per review row (copies included): ``matched`` terms and their weight sum.
+def review_scores(reviews_df: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per review row (copies included), its columns but ``comments``, plus ``matched`` terms and
+    their ``weight_sum``.
 
-    A term list of at most ``max_inline`` rows (checked) is inlined as a literal map and each
-    comment is scored in place with higher-order functions, so no token row is materialised
-    and nothing is joined; map lookups scan the keys, which is why only short lists are
-    inlined.  Longer lists are matched by exploding tokens and joining them to the term list
-    (broadcast when small enough); tokens are summed back per input row, whose tokens all
-    sit in one task, so the aggregation is complete before its shuffle.
+    Comments are split into tokens and joined to the term list (broadcast when small enough).  The
+    tokens of a row sit in one task, which adds them up before anything is shuffled.
     """
-    tokens = letter_tokens("comments")
-    rows = terms.limit(max_inline + 1).collect()
-    if len(rows) <= max_inline:
-        weights = F.create_map(
-            *[x for r in rows for x in (F.lit(r["term"]), F.lit(float(r["weight"])))]
-        ) if rows else F.create_map().cast("map<string,double>")
-        hits = F.transform(
-            F.filter(tokens, lambda t: F.map_contains_key(weights, t)),
-            lambda t: F.element_at(weights, t),
-        )
-        return reviews_df.select(
-            "listing_id",
-            "review_id",
-            F.size(hits).cast("bigint").alias("matched"),
-            F.aggregate(hits, F.lit(0.0), lambda acc, w: acc + w).alias("weight_sum"),
-        )
-    numbered = reviews_df.withColumn("__row", F.monotonically_increasing_id())
-    exploded = numbered.select(
-        "listing_id", "review_id", "__row", F.explode_outer(tokens).alias("term")
+    carried = [c for c in reviews_df.columns if c != "comments"]
+    tokens = reviews_df.withColumn("__row", F.monotonically_increasing_id()).select(
+        "__row", *carried, F.explode_outer(letter_tokens("comments")).alias("term")
     )
-    joined = exploded.join(broadcast_if_small(terms, MAX_TERMS), "term", "left")
-    return joined.groupBy("__row", "listing_id", "review_id").agg(
+    weights = terms.select(F.lower("term").alias("term"), F.col("weight").cast(WEIGHT_TYPE).alias("weight"))
+    joined = tokens.join(broadcast_if_small(weights, MAX_TERMS), "term", "left")
+    return joined.groupBy("__row", *carried).agg(
         F.count("weight").alias("matched"),
-        F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight_sum"),
+        F.coalesce(F.sum("weight"), F.lit(0)).alias("weight_sum"),
     ).drop("__row")
 
 
@@ -92,21 +75,17 @@ def review_sentiment_per_listing(spark: SparkSession, tables_dir: str) -> DataFr
     """Tone of each listing's reviews from a weighted term list.
 
     Comments become lower-case letter runs; every occurrence of a listed term adds its
-    weight.  Each review row is scored where it is read, so only ``(listing, review, count,
-    sum)`` rows are shuffled: copies are dropped by an aggregation keyed by review (copies
+    weight.  Only ``(listing, review, count, sum)`` rows are shuffled: copies are dropped by an aggregation keyed by review (copies
     combine inside each task first) and listings are summed by a partial aggregation, so a
     listing holding most reviews is still combined per task before its total.
     """
     raw = reviews(spark, tables_dir).select("review_id", "listing_id", "comments")
-    terms = read_table(spark, tables_dir, "sentiment_terms").select(
-        F.lower("term").alias("term"), "weight"
-    )
-    scored = review_scores(raw, terms, MAX_INLINE_TERMS)
+    scored = review_scores(raw, read_table(spark, tables_dir, "sentiment_terms"))
     distinct = scored.dropDuplicates(["listing_id", "review_id"])
     per_listing = distinct.groupBy("listing_id").agg(
         F.count("*").cast("bigint").alias("reviews"),
         F.sum("matched").cast("bigint").alias("matched_terms"),
-        F.sum("weight_sum").alias("sentiment_sum"),
+        F.sum("weight_sum").cast("double").alias("sentiment_sum"),
     )
     return per_listing.withColumn(
         "sentiment_mean",

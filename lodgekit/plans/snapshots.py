@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgekit.config import output_path
@@ -358,15 +358,12 @@ def amenity_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def landmark_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nearest landmark and landmarks within 2 km of each listing's latest position.
+def landmark_gaps(spark: SparkSession, tables_dir: str, lat: Column, lon: Column) -> Column:
+    """Distance and id of every landmark from a position, as an array of structs.
 
     The landmark table is a fixed-size dimension: after a row-count check it is inlined as a
-    literal array, and each listing scans it with higher-order functions inside generated
-    code, with no join and no shuffle beyond picking each listing's latest row.
+    literal array, which generated code scans with no join.  NULL where a coordinate is NULL.
     """
-    rows = snapshots(spark, tables_dir).select("id", "last_scraped", "latitude", "longitude")
-    latest = latest_per_key(rows, "id", "last_scraped")
     marks = bounded_rows(
         read_table(spark, tables_dir, "landmarks").select("landmark_id", "latitude", "longitude"),
         MAX_LANDMARKS,
@@ -382,16 +379,24 @@ def landmark_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
             for m in marks
         ]
     ).cast("array<struct<landmark_id:bigint,lat:double,lon:double>>")
-    lon = parse_decimal("longitude")
-    located = latest.select("id", F.col("latitude").alias("lat"), lon.alias("lon"))
-    dists = F.transform(
+    gaps = F.transform(
         table,
         lambda m: F.struct(
-            haversine_km(F.col("lat"), F.col("lon"), m["lat"], m["lon"]).alias("d"),
-            m["landmark_id"].alias("landmark_id"),
+            haversine_km(lat, lon, m["lat"], m["lon"]).alias("d"), m["landmark_id"].alias("landmark_id")
         ),
     )
-    with_d = located.withColumn("__d", F.when(F.col("lon").isNotNull(), dists))
+    return F.when(lat.isNotNull() & lon.isNotNull(), gaps)
+
+
+def landmark_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest landmark and landmarks within 2 km of each listing's latest position.
+
+    Nothing is shuffled beyond picking each listing's latest row.
+    """
+    rows = snapshots(spark, tables_dir).select("id", "last_scraped", "latitude", "longitude")
+    latest = latest_per_key(rows, "id", "last_scraped")
+    located = latest.select("id", F.col("latitude").alias("lat"), parse_decimal("longitude").alias("lon"))
+    with_d = located.withColumn("__d", landmark_gaps(spark, tables_dir, F.col("lat"), F.col("lon")))
     nearest = F.array_min("__d")
     return with_d.select(
         "id",

@@ -7,7 +7,7 @@ t AS (
   JOIN sentiment_terms s ON lower(s.term) = u.tok
   WHERE u.tok <> ''),
 per AS (
-  SELECT listing_id, CAST(count(*) AS BIGINT) AS matched_terms, sum(weight) AS sentiment_sum
+  SELECT listing_id, CAST(count(*) AS BIGINT) AS matched_terms, CAST(sum(CAST(weight AS DECIMAL(18,9))) AS DOUBLE) AS sentiment_sum
   FROM t GROUP BY listing_id),
 n AS (SELECT listing_id, CAST(count(*) AS BIGINT) AS reviews FROM r GROUP BY listing_id)
 SELECT n.listing_id, n.reviews, coalesce(per.matched_terms, 0) AS matched_terms,

@@ -71,10 +71,10 @@ def test_linear_model_beats_mean_and_reloads(spark, sf001):
     assert report.rows_scored == len(rows)
 
 
-def test_feature_importance_ranks_a_price_driver(spark, sf001):
-    top = models.feature_importance_top(spark, sf001).first()
-    assert top.rank == 1
-    assert top.feature in {"accommodates", "room_type", "bathrooms", "bedrooms", "beds"}
+def test_feature_that_alone_sets_the_price_ranks_first(spark, sf001):
+    rows = cleaning.cleansed_rows(spark, sf001).withColumn("price", F.exp("accommodates"))
+    ((rank, feature, importance),) = models.rank_features(rows, 1, rounds=5)
+    assert (rank, feature) == (1, "accommodates") and 0.9 < importance <= 1
 
 
 def export_records(text):
@@ -140,7 +140,7 @@ def test_review_sentiment_counts_every_review_once(spark, sf001):
     assert got.agg(F.sum("reviews")).first()[0] == distinct_reviews
 
 
-def test_sentiment_inline_and_join_paths_agree(spark):
+def test_each_review_row_is_scored(spark):
     # made-up review comments for the test
     rows = [
         (1, 10, "Great GREAT stay, awful noise"),
@@ -154,10 +154,9 @@ def test_sentiment_inline_and_join_paths_agree(spark):
     terms = spark.createDataFrame(
         [("great", 1.0), ("awful", -1.0), ("très", 0.5)], "term string, weight double"
     )
-    inline = sorted((r.review_id, r.matched, r.weight_sum) for r in reviews.review_scores(df, terms, 10).collect())
-    joined = sorted((r.review_id, r.matched, r.weight_sum) for r in reviews.review_scores(df, terms, 0).collect())
+    got = sorted((r.review_id, r.matched, float(r.weight_sum)) for r in reviews.review_scores(df, terms).collect())
     want = [(1, 3, 1.0), (1, 3, 1.0), (2, 0, 0.0), (3, 0, 0.0), (4, 2, 1.5), (5, 0, 0.0)]
-    assert inline == joined == want
+    assert got == want
 
 
 def test_constant_categories_are_left_out_of_model_inputs(spark):

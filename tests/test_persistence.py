@@ -159,8 +159,11 @@ def test_rows_without_a_constant_category_are_not_scored(spark):
     rows = [(t, "a", "b" if i % 2 else "c", "t", float(i)) for i, t in enumerate(["t", None] * 10)]
     columns = ["host_is_superhost", "host_identity_verified", "room_type", "instant_bookable", "beds"]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns[:-1]) + ", beds double")
-    for stages in (models.one_hot_stages, models.indexed_stages):
-        fitted = Pipeline(stages=stages(["beds"], models.usable_categoricals(df))).fit(df)
+    for stages in (
+        models.one_hot_stages(["beds"], models.usable_categoricals(df)),
+        models.indexed_stages(["beds"]),
+    ):
+        fitted = Pipeline(stages=stages).fit(df)
         assert fitted.transform(df).count() == 10
 
 
