@@ -7,7 +7,9 @@ from the top, the wrapper is followed down as long as a single child holds varyi
 page then yields the text blocks of that region, in page order.
 
 Elements that name themselves as menus, notices, adverts, forms or reader comments are left out
-wherever they stand, because their text may well vary from page to page.
+wherever they stand, because their text may well vary from page to page.  Layout elements use
+the same words ("has-sidebar"), so one that holds the article, or most of the text on most
+pages of its host, stays.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from html.parser import HTMLParser
 from zlib import crc32
 
@@ -32,7 +35,7 @@ INLINE = set(
     "small span strike strong sub sup time tt u var wbr".split()
 )
 NEVER_CONTENT = set(
-    "head script style noscript template svg math canvas iframe object nav footer aside form "
+    "head script style noscript template svg math canvas iframe object nav footer aside "
     "button select textarea input dialog menu".split()
 )
 # Words in class, id or role that say an element is not part of the article.
@@ -43,6 +46,12 @@ SIDE_WORDS = set(
     "recommended newsletter subscribe signup login search widget pagination".split()
 )
 ARTICLE = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that side words do not apply to: their names are often made from their text.
+UNNAMED = {"html", "body", *ARTICLE, *HEADINGS, *INLINE}
+# An element named by a side word holds the page's content if it has over so many times the
+# text that stands around it, headings aside.
+OUTWEIGHS = 4
 # An open element of these kinds ends where the next of its group begins.
 CLOSED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"},
@@ -61,7 +70,7 @@ SPREAD = 64
 
 
 class Element:
-    __slots__ = ("tag", "label", "side", "children")
+    __slots__ = ("tag", "label", "side", "named", "rank", "children")
 
     def __init__(self, tag: str, attributes: list | None = None, in_article: bool = False):
         self.tag, self.children = tag, []
@@ -69,8 +78,11 @@ class Element:
         words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", named).lower()) if named else []
         self.label = ".".join([tag, *words])
         self.side = tag in NEVER_CONTENT or (tag == "header" and not in_article)
-        if words and tag not in ("html", "body", *ARTICLE):
-            self.side = self.side or not SIDE_WORDS.isdisjoint(words)
+        named = not SIDE_WORDS.isdisjoint(words)
+        # Whether it is left out depends on what it holds.
+        self.named = not self.side and (tag == "form" or (named and tag not in UNNAMED))
+        # Reader comments may be articles too, but name themselves as comments.
+        self.rank = 2 if tag == "main" else int(tag == "article" and not named)
 
 
 class _TreeBuilder(HTMLParser):
@@ -85,6 +97,7 @@ class _TreeBuilder(HTMLParser):
         elif tag in CLOSED_BY:
             self._close(CLOSED_BY[tag], {"ul", "ol", "dl", "table", "select"})
         element = Element(tag, attributes, any(e.tag in ARTICLE for e in self.open))
+        self.root.named |= element.named
         if len(self.open) >= MAX_DEPTH and not element.side:
             # Deeper elements still break blocks, but their content joins their ancestor's.
             self.open[-1].children.append(element)
@@ -119,6 +132,69 @@ def parse(html: str | None) -> Element:
     return builder.root
 
 
+class _Scope:
+    """What stands below an element, up to the named elements in it, which are scopes again."""
+
+    def __init__(self, element: Element, in_article: bool = False):
+        self.element, self.in_article = element, in_article
+        self.text = self.free = self.rank = 0
+        self.named: list[_Scope] = []
+        self._add(element, False, False)
+        self.text += sum(scope.text for scope in self.named)
+
+    def _add(self, element: Element, in_article: bool, in_heading: bool) -> None:
+        for child in element.children:
+            if isinstance(child, str):
+                size = len(child.strip())
+                self.text += size
+                self.free += 0 if in_heading else size
+            elif child.named:
+                self.named.append(_Scope(child, in_article))
+            elif not child.side:
+                self.rank = max(self.rank, child.rank)
+                self._add(child, in_article or child.tag in ARTICLE, in_heading or child.tag in HEADINGS)
+
+    def best_rank(self) -> int:
+        return max([self.rank, *(scope.best_rank() for scope in self.named)])
+
+
+def settle(root: Element, opened: set[str] | None = None) -> dict[str, list[int]]:
+    """Mark the named elements of a page that are left out.
+
+    One stays if it holds the article and nothing outside does.  Others stay if their label is
+    in ``opened``; without that, if they outweigh the text around them.  Returns for each label
+    whether the page has it (1), and whether it stayed anywhere.
+    """
+    votes: dict[str, list[int]] = {}
+    scopes = [_Scope(root)] if root.named else []
+    while scopes:
+        around = scopes.pop()
+        heaviest = _heaviest(around) if opened is None else None
+        for scope in around.named:
+            label = scope.element.label
+            stays = scope.best_rank() > around.rank or label == heaviest or label in (opened or ())
+            scope.element.side = not stays
+            vote = votes.setdefault(label, [1, 0])
+            vote[1] = max(vote[1], int(stays))
+            if stays:
+                scopes.append(scope)
+    return votes
+
+
+def _heaviest(around: _Scope) -> str | None:
+    """The label whose elements outweigh all text before them and around them, if any does."""
+    sizes: dict[str, int] = {}
+    for scope in around.named:
+        if scope.in_article or not around.best_rank():
+            sizes[scope.element.label] = sizes.get(scope.element.label, 0) + scope.text
+    heaviest, known = None, around.free
+    for label, size in sizes.items():
+        if size > OUTWEIGHS * known:
+            heaviest = label
+        known += size
+    return heaviest
+
+
 def text_blocks(element: Element) -> list[str]:
     """Non-empty text blocks below an element, white space collapsed, side elements left out."""
     blocks: list[list[str]] = [[]]
@@ -225,6 +301,23 @@ def content_path(wrapper: list) -> list[str]:
         path.append(wrapper[0])
 
 
+def opened_labels(wrapper: list, votes: dict[str, list[int]]) -> list[str]:
+    """Labels of named elements that hold content: they mostly stayed, and their text varies."""
+    varies, labels, stack = _varying(wrapper) > 0, set(), [wrapper]
+    while stack:
+        node = stack.pop()
+        met, stayed = votes.get(node[0], (0, 0))
+        if 2 * stayed > met and (_varying(node) or not varies):
+            labels.add(node[0])
+        stack += node[3]
+    return sorted(labels)
+
+
+def without(wrapper: list, labels: set[str]) -> list:
+    """The wrapper without the elements of these labels."""
+    return [*wrapper[:3], [without(child, labels) for child in wrapper[3] if child[0] not in labels]]
+
+
 def region(root: Element, path: list[str]) -> Element:
     """The element a path leads to; where a page lacks a step, its nearest ancestor."""
     for label in path:
@@ -239,6 +332,9 @@ def region(root: Element, path: list[str]) -> Element:
 def host_wrappers(pages: DataFrame) -> DataFrame:
     """``host`` and ``path``, where each host's pages keep their content.
 
+    ``path`` holds the labels down to the content region, then those of the named elements that
+    hold content.
+
     All pages count.  Tasks merge the pages they read into one small wrapper per host first,
     so even a host with most of the pages sends few rows.
     """
@@ -247,27 +343,36 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
         wrappers: dict[str, list] = {}
         for batch in batches:
             for host, html in zip(batch["host"], batch["html"]):
-                page = skeleton(parse(html))
-                wrappers[host] = merged(wrappers[host], page) if host in wrappers else page
+                root = parse(html)
+                votes = settle(root)
+                page = [skeleton(root), votes]
+                wrappers[host] = both(wrappers[host], page) if host in wrappers else page
         spread = TaskContext.get().partitionId() % SPREAD
         rows = [(host, spread, json.dumps(wrapper)) for host, wrapper in wrappers.items()]
         yield pd.DataFrame(rows, columns=["host", "spread", "wrapper"])
 
+    def both(a: list, b: list) -> list:
+        votes = dict(a[1])
+        for label, (met, stayed) in b[1].items():
+            known = votes.get(label, (0, 0))
+            votes[label] = [known[0] + met, known[1] + stayed]
+        return [merged(a[0], b[0]), votes]
+
     def merge(rows: pd.DataFrame) -> list:
-        first, *others = map(json.loads, rows["wrapper"])
-        for other in others:
-            first = merged(first, other)
-        return first
+        return reduce(both, map(json.loads, rows["wrapper"]))
 
     def combine(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": [key[0]], "wrapper": [json.dumps(merge(rows))]})
 
     def locate(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [key[0]], "path": [content_path(merge(rows))]})
+        wrapper, votes = merge(rows)
+        opened = opened_labels(wrapper, votes)
+        path = content_path(without(wrapper, votes.keys() - set(opened)))
+        return pd.DataFrame({"host": [key[0]], "path": [[path, opened]]})
 
     partial = pages.select("host", "html").mapInPandas(read, "host string, spread int, wrapper string")
     combined = partial.groupBy("host", "spread").applyInPandas(combine, "host string, wrapper string")
-    return combined.groupBy("host").applyInPandas(locate, "host string, path array<string>")
+    return combined.groupBy("host").applyInPandas(locate, "host string, path array<array<string>>")
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
@@ -283,10 +388,11 @@ def with_main_text(pages: DataFrame) -> DataFrame:
 
     def read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [
-                "\n\n".join(text_blocks(region(parse(html), list(path))))
-                for html, path in zip(batch["html"], batch["path"])
-            ]
+            texts = []
+            for html, (path, opened) in zip(batch["html"], batch["path"]):
+                root = parse(html)
+                settle(root, set(opened))
+                texts.append("\n\n".join(text_blocks(region(root, list(path)))))
             yield batch[others].assign(text=texts)
 
     fields = [f"`{c}` {pages.schema[c].dataType.simpleString()}" for c in others] + ["text string"]

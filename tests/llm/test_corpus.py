@@ -235,6 +235,27 @@ def test_main_text(spark):
     }
 
 
+def main_texts(spark, template: str) -> list:
+    """Main text of three pages made up from a template."""
+    rows = [(i, "http://h.example/", template.format(i)) for i in range(3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r.text for r in html_text.with_main_text(pages).orderBy("page_id").collect()]
+
+
+def test_layout_named_by_side_words_keeps_its_text(spark):
+    inside = "<p>Long words of page {0}, and more of them to read.</p><div class=comments>Nice {0}</div>"
+    text = "Long words of page {0}, and more of them to read."
+    article = (
+        "<div class='layout has-sidebar'><article><h2 id=related-work>Related {0}</h2>" + inside + "</article>"
+        "<div class=sidebar>Side {0}</div></div><div id=comments><article class=comment>" + "Long reply {0}. " * 30 + "</article></div>"
+    )
+    assert main_texts(spark, article) == [f"Related {i}\n\n{text.format(i)}" for i in range(3)]
+    wrapped = "<h1>Title {0}</h1><div class=widget-wrap>" + inside + "</div><div class=ad>Buy {0}</div>"
+    assert main_texts(spark, wrapped) == [f"Title {i}\n\n{text.format(i)}" for i in range(3)]
+    code = "<p>Run <code><span class=hljs-comment># it {0}</span></code> now</p>"
+    assert main_texts(spark, code) == [f"Run # it {i} now" for i in range(3)]
+
+
 def test_token_store_reads_back_what_the_tokenizer_gives(spark, docs, texts, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_store.TOKENIZER_FILE)
     tokenizer, start, expected = Tokenizer.from_file(path), 0, set()
