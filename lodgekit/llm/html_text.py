@@ -295,7 +295,8 @@ def content_path(wrapper: list) -> list[str]:
         articles = [child for child in slots or wrapper[3] if child[0].split(".")[0] in ARTICLE]
         within = articles if len(articles) == 1 else slots
         holds_text = wrapper[1] and wrapper[2] is None
-        if len(within) != 1 or holds_text or not within[0][3] or set(path) & ARTICLE:
+        in_article = any(label.split(".")[0] in ARTICLE for label in path)
+        if len(within) != 1 or holds_text or not within[0][3] or in_article:
             return path
         wrapper = within[0]
         path.append(wrapper[0])

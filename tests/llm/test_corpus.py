@@ -256,6 +256,11 @@ def test_layout_named_by_side_words_keeps_its_text(spark):
     assert main_texts(spark, code) == [f"Run # it {i} now" for i in range(3)]
 
 
+def test_article_with_a_class_keeps_its_constant_headline(spark):
+    page = "<article class=post><h1>Same</h1><div><p>Text {0}</p></div></article>"
+    assert main_texts(spark, page) == [f"Same\n\nText {i}" for i in range(3)]
+
+
 def test_token_store_reads_back_what_the_tokenizer_gives(spark, docs, texts, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_store.TOKENIZER_FILE)
     tokenizer, start, expected = Tokenizer.from_file(path), 0, set()
