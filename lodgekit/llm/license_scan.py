@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 from lodgekit.llm.common import whole_text
 from lodgekit.sources.tables import read_table
 
+_GPL_TERMS = "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"
+
+
+def _gpl_header(version: str) -> list[str]:
+    """Wordings of a GPL header whose terms run on into the version, without a stop mark between."""
+    return [f"{_GPL_TERMS} {version}", f"this program is free software {_GPL_TERMS} {version}"]
+
+
 # Licence sentences by identifier, as words without marks.  A notice may have several wordings.
+# Texts are cut at colons and semicolons too, so no sentence here may run across one.
 SENTENCES = {
     "mit-grant": [
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
@@ -53,18 +62,23 @@ SENTENCES = {
         "this work is licensed under the gnu general public license version 3",
         "licensed under the gnu general public license version 3",
         "released under the gnu general public license version 3",
+        *_gpl_header("version 3"),
+        *_gpl_header("version 3 of the license"),
     ],
     "gpl-2-notice": [
         "this work is licensed under the gnu general public license version 2",
         "licensed under the gnu general public license version 2",
         "released under the gnu general public license version 2",
-    ],
-    "gpl-freedom": [
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    ],
-    "gpl-warranty": [
-        "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
-    ],
+        *_gpl_header("version 2"),
+        *_gpl_header("version 2 of the license"),
+    ],
+    "gpl-3-freedom": _gpl_header("either version 3 of the license or at your option any later version"),
+    "gpl-2-freedom": _gpl_header("either version 2 of the license or at your option any later version"),
+    "gpl-terms": [_GPL_TERMS, f"this program is free software {_GPL_TERMS}"],
+    "3-or-later": ["either version 3 of the license or at your option any later version"],
+    "2-or-later": ["either version 2 of the license or at your option any later version"],
+    "3-only": ["version 3", "version 3 of the license"],
+    "2-only": ["version 2", "version 2 of the license"],
     "mit-notice": [
         "released under the mit license",
         "licensed under the mit license",
@@ -93,8 +107,12 @@ RULES = (
     ("MIT", ("mit-grant", "keep-notice", "as-is")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
-    ("GPL-3.0-or-later", ("gpl-freedom", "gpl-warranty")),
-    ("GPL-3.0-or-later", ("gpl-freedom",)),
+    ("GPL-3.0-or-later", ("gpl-terms", "3-or-later")),
+    ("GPL-3.0-or-later", ("gpl-3-freedom",)),
+    ("GPL-2.0-or-later", ("gpl-terms", "2-or-later")),
+    ("GPL-2.0-or-later", ("gpl-2-freedom",)),
+    ("GPL-3.0-only", ("gpl-terms", "3-only")),
+    ("GPL-2.0-only", ("gpl-terms", "2-only")),
     ("Apache-2.0", ("apache-notice", "apache-compliance")),
     ("Apache-2.0", ("apache-notice",)),
     ("GPL-3.0-only", ("gpl-3-notice",)),

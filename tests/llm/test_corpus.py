@@ -221,6 +221,83 @@ def test_licences(spark):
     assert {tuple(r) for r in found} == {(1, "MIT", 1), (2, "MIT", 1), (None, "All-Rights-Reserved", 1)}
 
 
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY."""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """
+3. Neither the name of {} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+APACHE_TEXT = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+GPL_TEXT = """This program is free software{} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{}
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+LATER = " either version {} of the License, or\n(at your option) any later version."
+
+
+def stated_licences(spark, texts: list) -> list:
+    """The licences found in each text, with their counts."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [tuple(r) for r in license_scan.licences(docs).collect()]
+    return [{name: n for i, name, n in found if i == at} for at in range(len(texts))]
+
+
+def test_official_licence_texts(spark):
+    expected = [
+        (MIT_TEXT, "MIT"),
+        (BSD_TEXT, "BSD-2-Clause"),
+        (BSD_TEXT + BSD_NAMES.format("the copyright holder"), "BSD-3-Clause"),
+        (APACHE_TEXT, "Apache-2.0"),
+        (GPL_TEXT.format(":", "," + LATER.format(3)), "GPL-3.0-or-later"),
+        (GPL_TEXT.format(";", ";" + LATER.format(3)), "GPL-3.0-or-later"),
+        (GPL_TEXT.format(";", ";" + LATER.format(2)), "GPL-2.0-or-later"),
+        (GPL_TEXT.format(",", "," + LATER.format(2)), "GPL-2.0-or-later"),
+        (GPL_TEXT.format(":", ", version 3."), "GPL-3.0-only"),
+        (GPL_TEXT.format(";", "; version 2."), "GPL-2.0-only"),
+        ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0-only"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0-only"),
+        ("Released under the MIT License.", "MIT"),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+        ("All rights reserved.", "All-Rights-Reserved"),
+    ]
+    assert {name for _, name in expected} == {name for name, _ in license_scan.RULES}
+    assert stated_licences(spark, [text for text, _ in expected]) == [{name: 1} for _, name in expected]
+
+
 def test_main_text(spark):
     page = (
         "<html><head><title>t</title></head><body><nav><ul><li>Menu {0}</ul></nav><div class='side-bar ad'>Buy {0}</div>"
