@@ -127,8 +127,9 @@ RULES = (
 # Unknown sentences (headings, names, list marks) that may stand between two of one licence.
 MAX_GAP = 3
 
-# A sentence ends at a stop mark before white space, or at an empty line.
-_SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n"
+# A sentence ends at a stop mark before white space, or at a line without letters and digits:
+# an empty one, also inside a block comment.
+_SENTENCE_END = r"(?<=[.!?:;])\s+|\n(?:[^\p{L}\p{N}\n]*+\n)++"
 
 
 def normalised(sentence: Column) -> Column:

@@ -298,6 +298,12 @@ def test_official_licence_texts(spark):
     assert stated_licences(spark, [text for text, _ in expected]) == [{name: 1} for _, name in expected]
 
 
+def test_licence_in_a_block_comment(spark):
+    lines = ["Copyright (c) 2020 Jane Doe", "", *MIT_TEXT.split("\n")]  # a made-up holder
+    comments = ["\n".join(f"{mark} {line}".rstrip() for line in lines) for mark in (" *", "#", "//")]
+    assert stated_licences(spark, comments) == [{"MIT": 1}] * 3
+
+
 def test_main_text(spark):
     page = (
         "<html><head><title>t</title></head><body><nav><ul><li>Menu {0}</ul></nav><div class='side-bar ad'>Buy {0}</div>"
