@@ -46,7 +46,7 @@ SENTENCES = {
         "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     ],
     "bsd-names": [
-        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+        "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     ],
     "apache-notice": [
         "licensed under the apache license version 2 0",
@@ -133,8 +133,13 @@ _SENTENCE_END = r"(?<=[.!?:;])\s+|\n(?:[^\p{L}\p{N}\n]*+\n)++"
 
 
 def normalised(sentence: Column) -> Column:
-    """Lower-case words and numbers with single spaces between."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    """Lower-case words and numbers with single spaces between.
+
+    "Neither the name of <holder>" is left out before "nor the names of": any holder may stand
+    there, and one like "Example Inc." ends the sentence before it.
+    """
+    words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    return F.regexp_replace(words, "^neither the names? of .*? (?=nor the names of )", "")
 
 
 def _known_sentences(spark: SparkSession) -> DataFrame:

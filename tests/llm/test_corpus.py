@@ -304,6 +304,12 @@ def test_licence_in_a_block_comment(spark):
     assert stated_licences(spark, comments) == [{"MIT": 1}] * 3
 
 
+def test_bsd_licence_of_any_holder(spark):
+    holders = ["Example Corp", "Example Inc.", "the University of Example, Sampleton,"]  # made up
+    texts = [BSD_TEXT + BSD_NAMES.format(holder) for holder in holders]
+    assert stated_licences(spark, texts) == [{"BSD-3-Clause": 1}] * 3
+
+
 def test_main_text(spark):
     page = (
         "<html><head><title>t</title></head><body><nav><ul><li>Menu {0}</ul></nav><div class='side-bar ad'>Buy {0}</div>"
