@@ -136,6 +136,12 @@ def test_quality_rules():
     assert quality_rules.repeated_window_words(words) == len(inside)
 
 
+def test_sentence_ends_of_many_scripts():
+    for end in ".!?…。！？؟।\u06d4\u0589\u1362\u104b\u17d4\u0f0d":
+        assert quality_rules.failed_rule(" ".join(f"w{i}" for i in range(40)) + end) is None
+    assert quality_rules.failed_rule(" ".join(f"w{i}," for i in range(40))) == "punctuation"
+
+
 def test_quality_verdicts_keep_other_columns(docs, texts):
     rows = quality_rules.keep_good_documents(docs).collect()
     kept = {i for i, t in enumerate(texts) if quality_rules.judge(t)[6]}
