@@ -107,36 +107,41 @@ class ItemIndex:
     def find(self, texts: Iterable[str | None]) -> Iterator[tuple[int, int, int, int]]:
         """``(text number, item id, first word, edits)`` of the closest window per text and item."""
         split = [words_of(text) for text in texts]
-        ends = np.cumsum([len(words) + 1 for words in split])  # each text ends in an unknown word
-        flat = chain.from_iterable(chain(words, ("",)) for words in split)
-        ids = np.fromiter(map(self.word_ids.get, flat, repeat(0)), np.int64, int(ends[-1]) if split else 0)
-        if len(ids) < 3:
+        if not split or not self.by_size:
             return
+        # Unknown words stand around each text, so one that lacks words of an item has windows too.
+        gap = ("",) * max(1, *self.max_edits.values())
+        sizes = np.array([len(words) for words in split])
+        ends = np.cumsum(sizes + len(gap))
+        begins = ends - sizes
+        flat = chain(chain.from_iterable(chain(gap, words) for words in split), gap)
+        ids = np.fromiter(map(self.word_ids.get, flat, repeat(0)), np.int64, int(ends[-1]) + len(gap))
         triples = self.triples(ids)
         seen = np.flatnonzero(triples)
         seen = seen[np.isin(triples[seen], self.all_triples)]
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for n, size in self.by_size.items():
-            for start, item, edits in self._matches(ids, triples, seen, ends, n, size):
+            for start, item, edits in self._matches(ids, triples, seen, begins, ends, n, size):
                 text = int(np.searchsorted(ends, start, "right"))
-                found = (edits, start - int(ends[text - 1] if text else 0))
+                found = (edits, start - int(begins[text]))
                 best[text, item] = min(best.get((text, item), found), found)
         for (text, item), (edits, start) in sorted(best.items()):
             yield text, item, start, edits
 
-    def _matches(self, ids, triples, seen, ends, n: int, size: tuple) -> Iterator[tuple[int, int, int]]:
+    def _matches(self, ids, triples, seen, begins, ends, n: int, size: tuple) -> Iterator[tuple[int, int, int]]:
         item_ids, texts, own, walk, keys = size
-        needed = max(1, n - 2 - 3 * self.max_edits[n])
+        slack = self.max_edits[n]
+        needed = max(1, n - 2 - 3 * slack)
         hits = seen[np.isin(triples[seen], own)]
         if len(hits) < needed:
             return
         # Windows start up to n - 3 words before the first of enough close hits.
         close = hits[: len(hits) - needed + 1][hits[needed - 1 :] - hits[: len(hits) - needed + 1] <= n - 3]
         starts = np.unique((close[:, None] - np.arange(n - 2)).ravel())
-        starts = starts[(starts >= 0) & (starts + n <= len(ids))]
+        starts = starts[(starts >= 0) & (starts < ends[-1]) & (starts + n <= len(ids))]
         inside = np.searchsorted(hits, starts + n - 2) - np.searchsorted(hits, starts) >= needed
         text = np.searchsorted(ends, starts, "right")
-        starts = starts[inside & (starts + n < ends[text])]
+        starts = starts[inside & (starts >= begins[text] - slack) & (starts + n <= ends[text] + slack)]
         for at in range(0, len(starts), WINDOWS_AT_ONCE):
             part = starts[at : at + WINDOWS_AT_ONCE]
             windows = ids[part[:, None] + np.arange(n)]
@@ -151,7 +156,6 @@ class ItemIndex:
                 continue
             # Windows that start close together are confirmed as one region around them; a
             # stretch may be longer or shorter than its window, but stays in its text.
-            slack = self.max_edits[n]
             w, i = np.concatenate(pairs, axis=1)
             own_text = np.searchsorted(ends, part, "right")
             near = np.stack([i, own_text[w], part[w] // (slack + 1)])
@@ -161,7 +165,7 @@ class ItemIndex:
             regions = np.where(same_text, ids[np.clip(places, 0, len(ids) - 1)], -1)
             edits, stops = closest_stretch(texts[i], regions)
             for near in np.flatnonzero(edits <= slack).tolist():
-                start = max(int(places[near, 0]) + int(stops[near]) - n, int(places[near][same_text[near]][0]))
+                start = max(int(places[near, 0]) + max(int(stops[near]) - n, 0), int(begins[own_text[w[near]]]))
                 yield start, item_ids[i[near]], int(edits[near])
 
 

@@ -191,6 +191,17 @@ def test_benchmark_items_left_whole_are_all_found():
     assert list(decontaminate.ItemIndex([]).find(["a b c d e f"])) == []
 
 
+def test_documents_that_are_items_without_some_words_are_found():
+    draw = random.Random(12)
+    items = [(i, [f"w{draw.randrange(3000)}" for _ in range(draw.randrange(10, 40))]) for i in range(300)]
+    index = decontaminate.ItemIndex([(i, " ".join(words)) for i, words in items])
+    for left_out in (lambda n: 0, lambda n: n - 1, draw.randrange):
+        cut = [left_out(len(words)) for _, words in items]
+        found = list(index.find(" ".join(words[:c] + words[c + 1 :]) for c, (_, words) in zip(cut, items)))
+        assert all(text == item and start == 0 and edits == 1 for text, item, start, edits in found)
+        assert len(found) > 0.9 * len(items)
+
+
 def test_url_rules_and_model(spark):
     urls = [None, "", "no scheme", "HTTP://Sub.Example.ORG/es/1?q", "http://example.org/en/12#x", "http://a.org", "http://a.org/"]
     got = url_filter.with_rule(spark.createDataFrame([(u,) for u in urls], "url string")).collect()
