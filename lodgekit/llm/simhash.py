@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgekit.llm.common import sort_id, staged
+from lodgekit.llm.common import sort_id, staged, whole_text
 from lodgekit.llm.components import connected_components
 from lodgekit.sources.tables import read_table
 
@@ -55,14 +55,15 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed 64-bit number, per document."""
+    """``doc_id``, ``digest`` of the text and ``bits``, the fingerprint as a signed 64-bit number, per document."""
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             bits = np.array([fingerprint(t, shingle_words) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "bits": bits.view(np.int64)})
+            yield batch[["doc_id", "digest"]].assign(bits=bits.view(np.int64))
 
-    return docs.select(sort_id().alias("doc_id"), "text").mapInPandas(run, "doc_id long, bits long")
+    rows = docs.select(sort_id().alias("doc_id"), F.xxhash64(whole_text()).alias("digest"), "text")
+    return rows.mapInPandas(run, "doc_id long, digest long, bits long")
 
 
 def _first_with_bit(prints: np.ndarray, lo: np.ndarray, hi: np.ndarray, bit: int) -> np.ndarray:
@@ -178,6 +179,11 @@ def near_duplicate_groups(
     differing bits.  Texts without words have fingerprint zero and link like any other.  A
     missing doc_id counts as one document after all others, and repeated rows stay repeated.
     """
+    return _grouped(docs, shingle_words, max_bits).select("doc_id", "bits", "component_id")
+
+
+def _grouped(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """Fingerprinted documents with ``component_id`` and ``root``, which no two groups share."""
     marked = staged(with_fingerprints(docs, shingle_words), "fingerprints")
     prints = staged(marked.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     depth = max(4, (prints.count() // NODE_FINGERPRINTS).bit_length())
@@ -186,17 +192,20 @@ def near_duplicate_groups(
         "bits", "first", F.coalesce("root", "bits").alias("root")
     )
     firsts = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    return marked.join(grouped.join(firsts, "root").select("bits", "component_id"), "bits").select(
-        "doc_id", "bits", "component_id"
-    )
+    return marked.join(grouped.join(firsts, "root").select("bits", "root", "component_id"), "bits")
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The document with the smallest doc_id of every near-duplicate group."""
-    groups = near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_doc")).distinct()
-    kept = docs.withColumn("_doc", sort_id()).join(first, "_doc", "left_semi")
-    return kept.select(*docs.columns)
+    """The document with the smallest doc_id of every near-duplicate group.
+
+    Among documents that share that doc_id, or all lack one, a digest of the text decides; rows
+    equal in both are one document.
+    """
+    key = ["_doc", "_digest"]
+    first = _grouped(docs).groupBy("root").agg(F.min(F.struct("doc_id", "digest")).alias("first"))
+    first = first.select(F.col("first.doc_id").alias("_doc"), F.col("first.digest").alias("_digest"))
+    named = docs.withColumn("_doc", sort_id()).withColumn("_digest", F.xxhash64(whole_text()))
+    return named.join(first, key, "left_semi").dropDuplicates(key).select(*docs.columns)
 
 
 def simhash_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,6 +104,14 @@ def test_simhash_groups_match_brute_force(docs, texts):
     assert {r.doc_id: r.component_id for r in rows} == root
 
 
+def test_one_document_stays_per_group_when_ids_repeat_or_lack(spark):
+    draw = random.Random(4)
+    a, b, c = (" ".join(f"w{draw.randrange(10**6)}" for _ in range(60)) for _ in range(3))
+    rows = [(1, a), (1, a), (2, a), (1, b), (None, b), (None, c), (None, c), (None, c.upper())]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == sorted([(1, a), (1, b), (0, c)])
+
+
 def test_trie_join_finds_all_close_pairs_in_crowded_groups():
     rng = np.random.default_rng(1)
     centre = int(rng.integers(1 << 63))
