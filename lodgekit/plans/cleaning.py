@@ -18,7 +18,8 @@ numbers) is the only thing that reaches the driver.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import weakref
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ from lodgekit.functions.parsing import (
 )
 from lodgekit.operators.columns import add_missing_flags, widen_integers
 from lodgekit.operators.filters import above, at_most, in_allowed
+from lodgekit.operators.held import HeldRows
 from lodgekit.operators.impute import fill_missing, learn_medians
 from lodgekit.plans.schema import (
     IMPUTED_COLUMNS,
@@ -42,7 +44,7 @@ from lodgekit.plans.schema import (
     flag_name,
 )
 from lodgekit.sources import versioned
-from lodgekit.sources.tables import read_table, write_and_reload
+from lodgekit.sources.tables import read_table
 
 CLEANSED_TABLE = "cleansed_listings"
 QUARANTINE_TABLE = "quarantined_listings"
@@ -295,13 +297,21 @@ def min_nights_after_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cache_selected_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Project the model columns, hold them in memory for repeated passes, report the rows.
+    """Load the model columns into memory for repeated passes and report how many rows they are.
 
-    The projection stays held: any later pass over :func:`select_model_columns` of the same
-    source is served from memory, until the caller unpersists that frame.
+    Later passes over :func:`select_model_columns` of the same source are served from memory while the
+    returned report is in use; the rows are released with it.  Passes that end at a known point should
+    open :func:`held_listings` in a ``with`` statement instead.
     """
-    selected = select_model_columns(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    return selected.agg(F.count("*").cast("bigint").alias("row_count"))
+    held = held_listings(spark, tables_dir)
+    report = spark.createDataFrame([(held.count,)], "row_count bigint")
+    weakref.finalize(report, held.close).atexit = False
+    return report
+
+
+def held_listings(spark: SparkSession, tables_dir: str) -> HeldRows:
+    """The model columns of the snapshots, in memory until closed."""
+    return HeldRows(select_model_columns(spark, tables_dir))
 
 
 def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,4 +367,4 @@ def quarantine_bad_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = rejected.select(
         *KEY_COLUMNS, "loaded_at", "reason", raw_value.alias("raw_value")
     )
-    return write_and_reload(spark, result, output_path(spark, QUARANTINE_TABLE))
+    return versioned.commit_new_version(spark, derived_path(spark, tables_dir, QUARANTINE_TABLE), result)

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgekit.config import output_path
-from lodgekit.sources.tables import write_and_reload
 from lodgekit.functions.hashing import md5_hash_number
 from lodgekit.functions.parsing import is_missing, leading_number, nan_to_null
 from lodgekit.operators.broadcast import broadcast_if_small
@@ -35,6 +33,7 @@ from lodgekit.plans.cleaning import (
     train_split,
 )
 from lodgekit.plans.schema import CATEGORICAL_COLUMNS, IMPUTED_COLUMNS, KEY_COLUMNS, LABEL
+from lodgekit.sources import versioned
 
 KEYS = KEY_COLUMNS
 MAX_CATEGORY_ROWS = 100_000
@@ -322,9 +321,8 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
             md5_hash_number("id").alias("h"),
         )
         split = stratified_hash_split(staged, "stratum", "h", KEYS, train_share=0.8)
-        result = write_and_reload(
-            spark, split.select(*KEYS, "stratum", "split"), output_path(spark, "stratified_split")
-        )
+        path = derived_path(spark, tables_dir, "stratified_split")
+        result = versioned.commit_new_version(spark, path, split.select(*KEYS, "stratum", "split"))
     finally:
         df.unpersist()
     return result

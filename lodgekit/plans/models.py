@@ -15,6 +15,7 @@ import logging
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     GBTRegressor,
     GeneralizedLinearRegression,
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 from lodgekit.functions.hashing import md5_hash_number
 from lodgekit.operators.columns import double_columns
+from lodgekit.operators.least_squares import feature_moments
 from lodgekit.operators.metrics import regression_metrics
 from lodgekit.plans.cleaning import cleansed_rows, derived_path
 from lodgekit.plans.schema import CATEGORICAL_COLUMNS, LABEL
@@ -328,28 +330,21 @@ VALIDATION_PERCENT = 16
 def tune_until_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit ridge candidates in order, stopping once validation R-squared reaches 0.90.
 
-    Validation rows are the training listings whose hash bucket is below 16.  Encoders are
-    fitted once on the fitting rows; the encoded rows are cached across candidates.
+    Validation rows are the training listings whose hash bucket is below 16.  One pass over the
+    encoded rows sums up what every candidate needs; each is then solved without reading them again.
     """
     df = cleansed_rows(spark, tables_dir)
     train, _ = train_test(df)
     fit_rows = train.filter(F.col("__bucket") >= VALIDATION_PERCENT)
-    valid_rows = train.filter(F.col("__bucket") < VALIDATION_PERCENT)
-    cats = usable_categoricals(fit_rows)
-    encoder = Pipeline(stages=one_hot_stages(numeric_inputs(df), cats)).fit(fit_rows)
-    fit_x = encoder.transform(fit_rows).select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
-    valid_x = encoder.transform(valid_rows).select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    encoder = Pipeline(stages=one_hot_stages(numeric_inputs(df), usable_categoricals(fit_rows))).fit(fit_rows)
+    part = F.when(F.col("__bucket") >= VALIDATION_PERCENT, "fit").otherwise("valid")
+    moments = feature_moments(encoder.transform(train), part, vector_to_array("features"), F.col(LABEL))
     results = []
-    try:
-        for number, reg in enumerate(TUNE_CANDIDATES, start=1):
-            lr = LinearRegression(labelCol=LABEL, regParam=reg, elasticNetParam=0.0).fit(fit_x)
-            r2 = regression_metrics(lr.transform(valid_x), LABEL, "prediction").first()["r2"]
-            results.append((number, float(reg), r2))
-            if r2 is not None and r2 >= TUNE_TARGET_R2:
-                break
-    finally:
-        fit_x.unpersist()
-        valid_x.unpersist()
+    for number, reg in enumerate(TUNE_CANDIDATES, start=1):
+        r2 = moments["fit"].solve(reg_param=reg).scores(moments["valid"])[0] if "valid" in moments else None
+        results.append((number, float(reg), r2))
+        if r2 is not None and r2 >= TUNE_TARGET_R2:
+            break
     best = max(results, key=lambda r: (r[2] if r[2] is not None else float("-inf"), -r[0]))
     rows = [(n, reg, r2, n == best[0]) for n, reg, r2 in results]
     return spark.createDataFrame(

@@ -6,12 +6,11 @@ jobs that count records collapse them, jobs that count rows keep them.
 
 from __future__ import annotations
 
-import hashlib
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodgekit.config import output_path
 from lodgekit.functions.geo import haversine_km
 from lodgekit.functions.parsing import nan_to_null, parse_decimal, parse_decimal_or_nan, parse_price
 from lodgekit.functions.text import amenity_list
@@ -26,9 +25,9 @@ from lodgekit.operators.profile import (
     value_counts,
 )
 from lodgekit.operators.quantiles import approx_quantiles, lower_median
-from lodgekit.plans.cleaning import snapshots
+from lodgekit.plans.cleaning import derived_path, snapshots
 from lodgekit.sources import versioned
-from lodgekit.sources.tables import read_table, write_and_reload
+from lodgekit.sources.tables import read_table
 
 RECORD_KEYS = ["id", "scrape_id"]
 MAX_LANDMARKS = 10_000
@@ -62,10 +61,11 @@ def dedupe_snapshot_deliveries(spark: SparkSession, tables_dir: str) -> DataFram
     """One row per scrape record with its earliest load time and number of deliveries.
 
     The de-duplicated snapshots (one full row per record, plus ``deliveries``) are written as
-    a table, replacing earlier output; the summary is read from that table.
+    a new version of a table of this source; the summary is read from it.
     """
     collapsed = collapse_deliveries(snapshots(spark, tables_dir), RECORD_KEYS)
-    table = write_and_reload(spark, collapsed, output_path(spark, "deduplicated_snapshots"))
+    path = derived_path(spark, tables_dir, "deduplicated_snapshots")
+    table = versioned.commit_new_version(spark, path, collapsed)
     return table.select(*RECORD_KEYS, "last_scraped", "loaded_at", "deliveries")
 
 
@@ -94,23 +94,25 @@ def upsert_current_listings(spark: SparkSession, snapshots_df: DataFrame, table_
 
     The table keeps one row per id, the one with the greatest ``last_scraped``.  Every row given
     is merged, whenever it was loaded, so loads may come in any order or more than once.
-    Each run commits a new version, so a rerun after a stop gives the same table.
+    Each run commits a new version, so a rerun after a stop gives the same table.  A load that another
+    run overtook is merged again, into the version that run left.
     """
-    current = versioned.read_latest(spark, table_path)
-    merged = merge_newest(current, snapshots_df.select(*CURRENT_COLUMNS), "id", "last_scraped")
-    return versioned.commit_new_version(spark, table_path, merged)
+    while True:
+        version, current = versioned.read_version(spark, table_path)
+        merged = merge_newest(current, snapshots_df.select(*CURRENT_COLUMNS), "id", "last_scraped")
+        try:
+            return versioned.commit_new_version(spark, table_path, merged, based_on=version)
+        except versioned.VersionConflict:
+            time.sleep(1)
 
 
 def current_listings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current row of every listing after merging all loads, with an ``active`` flag.
 
-    The current table is kept per source folder, so each snapshot source has its own.
+    Each state of a source has its own current table, so a replaced source leaves no listings behind.
     """
-    source_key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    table = upsert_current_listings(
-        spark, snapshots(spark, tables_dir), output_path(spark, "current_listings", source_key)
-    )
-    return with_active_flag(table)
+    path = derived_path(spark, tables_dir, "current_listings")
+    return with_active_flag(upsert_current_listings(spark, snapshots(spark, tables_dir), path))
 
 
 def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,7 +116,7 @@ def test_export_keeps_quoted_empty_text_and_nulls_unquoted_empty(spark, tmp_path
         "chunk_id long, file_name string, chunk_no int, body string",
     )
     stage_chunks(chunks, str(tmp_path / "stage"))
-    rows = read_staged(spark, str(tmp_path / "stage"), ["id", "name", "description", "n"], str(tmp_path / "pos"))
+    rows = read_staged(spark, str(tmp_path / "stage"), ["id", "name", "description", "n"])
     got = sorted((r.chunk_id, r.record_no, r.id, r.name, r.description, r.n, r.malformed) for r in rows.collect())
     assert got == [
         (7, 1, "1", "", 'line one\nsays "hi"', "3", False),
@@ -183,7 +183,7 @@ def test_export_line_ends_may_be_mixed(spark, tmp_path):
     # made-up export chunk: the header ends in LF, the records in CRLF
     chunks = spark.createDataFrame([(1, "id,name\n1,a\r\n2,\r\n")], "chunk_id long, body string")
     stage_chunks(chunks, str(tmp_path / "stage"))
-    rows = read_staged(spark, str(tmp_path / "stage"), ["id", "name"], str(tmp_path / "positions"))
+    rows = read_staged(spark, str(tmp_path / "stage"), ["id", "name"])
     assert sorted((r.id, r.name) for r in rows.collect()) == [("1", "a"), ("2", None)]
 
 
