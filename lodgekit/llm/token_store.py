@@ -28,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from lodgekit.config import output_path
 from lodgekit.llm.common import sort_id, staged
@@ -42,47 +43,87 @@ FINGERPRINT_SEED = 1000
 REMEMBERED = 1_000_000
 CHARS_AT_ONCE = 1_000_000
 
+_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+
 MANIFEST = "shard int, name string, first_id long, last_id long, n_docs long, n_tokens long"
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins text across spaces.
+    """Encodes texts with a tokenizer that folds case and never joins text across spaces.
 
-    Distinct words go through the tokenizer once and are remembered as packed ids.
+    Distinct words go through the tokenizer once and are remembered as packed ids.  A mark after a
+    word's last letter is always a token of its own, so words are learned without it.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._words: dict[str, bytes] = {}
+        special = self._tokenizer.get_added_tokens_decoder()
+        self._special = [token.content.encode().translate(_LOWER) for token in special.values()]
+        # One special token stands between the words that are learned together.
+        self._break_id, self._break = next((i, token.content) for i, token in special.items())
+        # Lower-case ASCII letters pass the normaliser unchanged and are never split, so such words
+        # go straight to the merges; the last token of each is marked as the end of a word.
+        self._letters = Tokenizer.from_str(definition)
+        self._letters.normalizer, self._letters.pre_tokenizer = None, WhitespaceSplit()
+        suffix = self._letters.model.end_of_word_suffix
+        self._ends = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._ends[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self._marks = {mark: self._whole(mark.decode()) for mark in (b".", b",", b";", b":", b"!", b"?")}
+        self._words: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        """Packed token ids of ``text``, without special tokens."""
-        words = text.split(" ")
+        """Packed token ids of ``text``; special tokens count only where the text spells them out."""
+        folded = text.encode("utf-8", "replace").translate(_LOWER)
+        if any(token in folded for token in self._special):
+            return self._whole(text)
+        words = folded.split(b" ")
         if len(self._words) > REMEMBERED:
             self._words = {}
-        self._learn([word for word in set(words) if word not in self._words])
+        self._learn(set(words).difference(self._words))
         return b"".join(map(self._words.__getitem__, words))
 
-    def _learn(self, words: list[str]) -> None:
-        at = 0
-        while at < len(words):
-            end, chars = at, 0
-            while end < len(words) and (end == at or chars < CHARS_AT_ONCE):
-                chars += len(words[end]) + 1
-                end += 1
-            part = words[at:end]
-            encoding = self._tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ids = np.array(encoding.ids, self.dtype)
-            word_ends = np.cumsum([len(word) + 1 for word in part])
-            starts = np.array([start for start, _ in encoding.offsets], np.int64)
-            cuts = np.searchsorted(starts, word_ends) * self.dtype.itemsize
-            packed = ids.tobytes()
-            self._words.update(
-                (word, packed[a:b]) for word, a, b in zip(part, [0, *cuts[:-1].tolist()], cuts.tolist())
-            )
-            at = end
+    def _whole(self, text: str) -> bytes:
+        return self._ids(self._tokenizer, text).tobytes()
+
+    def _ids(self, tokenizer: Tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+
+    def _remember(self, words: list[bytes], ids: np.ndarray, starts: Iterable[int], ends: Iterable[int]) -> None:
+        packed, width = ids.tobytes(), self.dtype.itemsize
+        starts, ends = (np.array(list(at), np.int64) * width for at in (starts, ends))
+        self._words.update((w, packed[a:b]) for w, a, b in zip(words, starts.tolist(), ends.tolist()))
+
+    def _learn(self, words: set[bytes]) -> None:
+        known = self._words
+        letters = {word for word in words if word.isalpha()}
+        others = words - letters
+        marked = [word for word in others if word[-1:] in self._marks and word[-2:-1].isalpha()]
+        others.difference_update(marked)
+        for stem in {word[:-1] for word in marked}.difference(known):
+            (letters if stem.isalpha() else others).add(stem)
+        for part in _portions(letters):
+            ids = self._ids(self._letters, b" ".join(part).decode())
+            ends = np.flatnonzero(self._ends[ids]) + 1
+            self._remember(part, ids, [0, *ends[:-1]], ends)
+        for part in _portions(others):
+            ids = self._ids(self._tokenizer, self._break.join([stem.decode() for stem in part]))
+            breaks = np.flatnonzero(ids == self._break_id)
+            self._remember(part, ids, [0, *(breaks + 1)], [*breaks, len(ids)])
+        known.update((word, known[word[:-1]] + self._marks[word[-1:]]) for word in marked)
+
+
+def _portions(words: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """Words in lists of about ``CHARS_AT_ONCE`` characters."""
+    part, size = [], 0
+    for word in words:
+        part.append(word)
+        size += len(word) + 1
+        if size >= CHARS_AT_ONCE:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
 
 
 _encoders: dict[str, WordEncoder] = {}
