@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign, digits with an optional point (or a leading point), optional exponent.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-NAN_PATTERN = r"^[+-]?(?i:nan)$"
-INFINITY_PATTERN = r"^[+-]?(?i:infinity)$"
+# Optional sign, digits with an optional point (or a leading point).  ``\z`` is the very end of the text,
+# where ``$`` would let a line end follow.
+PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# The same with an optional exponent.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NAN_PATTERN = r"^[+-]?(?i:nan)\z"
+INFINITY_PATTERN = r"^[+-]?(?i:infinity)\z"
 
 
 def _null_double() -> Column:
@@ -30,19 +33,19 @@ def trim_ws(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
-def parse_decimal(c: Column | str, trim: bool = True) -> Column:
-    """Text read as a plain decimal number, else NULL (no NaN, no infinities)."""
+def parse_decimal(c: Column | str, trim: bool = True, pattern: str = NUMBER_PATTERN) -> Column:
+    """Text read as a number of the given form, else NULL (no NaN, no infinities)."""
     text = trim_ws(c) if trim else _col(c)
-    return F.when(text.rlike(PLAIN_DECIMAL_PATTERN), text.try_cast("double")).otherwise(
+    return F.when(text.rlike(pattern), text.try_cast("double")).otherwise(
         _null_double()
     )
 
 
 def parse_decimal_or_nan(c: Column | str) -> Column:
-    """Trimmed text read as a plain decimal number or NaN, else NULL."""
+    """Trimmed text read as a decimal number or NaN, else NULL."""
     text = trim_ws(c)
     return (
-        F.when(text.rlike(PLAIN_DECIMAL_PATTERN), text.try_cast("double"))
+        F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
         .when(text.rlike(NAN_PATTERN), F.lit(float("nan")))
         .otherwise(_null_double())
     )
@@ -52,20 +55,20 @@ def reads_as_number(c: Column | str) -> Column:
     """True when trimmed text is a plain decimal, NaN or an infinity (NULL stays NULL)."""
     text = trim_ws(c)
     return (
-        text.rlike(PLAIN_DECIMAL_PATTERN)
+        text.rlike(NUMBER_PATTERN)
         | text.rlike(NAN_PATTERN)
         | text.rlike(INFINITY_PATTERN)
     )
 
 
 def parse_price(c: Column | str) -> Column:
-    """Money text such as ``$1,250.00``: delete every ``$`` and ``,``, trim, read a decimal."""
-    return parse_decimal(F.translate(_col(c), "$,", ""))
+    """Money text such as ``$1,250.00``: delete every ``$`` and ``,``, trim, read a plain decimal."""
+    return parse_decimal(F.translate(_col(c), "$,", ""), pattern=PLAIN_DECIMAL_PATTERN)
 
 
 def leading_number(c: Column | str) -> Column:
-    """The text before the first space read as a number: ``1.5 shared baths`` gives 1.5."""
-    return parse_decimal(F.substring_index(_col(c), " ", 1), trim=False)
+    """The text before the first space read as a plain decimal: ``1.5 shared baths`` gives 1.5."""
+    return parse_decimal(F.substring_index(_col(c), " ", 1), trim=False, pattern=PLAIN_DECIMAL_PATTERN)
 
 
 def is_missing(c: Column | str) -> Column:

@@ -31,6 +31,7 @@ from lodgekit.plans.cleaning import (
     stay_within_limit,
     superhost_valid,
     train_split,
+    validated,
 )
 from lodgekit.plans.schema import CATEGORICAL_COLUMNS, IMPUTED_COLUMNS, KEY_COLUMNS, LABEL
 from lodgekit.sources import versioned
@@ -49,6 +50,11 @@ def clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleanse(spark, tables_dir)[0]
 
 
+def unfilled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleansed rows with their gaps, for jobs that read no column with gaps: no medians are learned."""
+    return validated(spark, tables_dir).filter(price_positive() & stay_within_limit())
+
+
 # ---------------------------------------------------------------------------------------------
 # model columns by type and label transforms
 # ---------------------------------------------------------------------------------------------
@@ -69,7 +75,7 @@ def select_columns_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_price_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log-price training label of each cleansed row (NULL at or below zero)."""
-    df = clean_rows(spark, tables_dir)
+    df = unfilled_rows(spark, tables_dir)
     return df.select(*KEYS, "price", F.log(F.col("price")).alias("label"))
 
 
@@ -97,7 +103,7 @@ def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def one_hot_room_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Room type of each cleansed row as a k-1 slot one-hot array."""
-    df = clean_rows(spark, tables_dir)
+    df = unfilled_rows(spark, tables_dir)
     labels = fit_dictionaries(df, ["room_type"])["room_type"]
     return df.select(
         *KEYS,
@@ -293,7 +299,7 @@ def interaction_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hash_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeded hash split of the cleansed rows by listing id."""
-    df = clean_rows(spark, tables_dir)
+    df = unfilled_rows(spark, tables_dir)
     return df.select(*KEYS, hash_split_label("id").alias("split"))
 
 
@@ -308,11 +314,11 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The compact ``(id, scrape_id, price)`` rows are held for the three passes (cut points,
     hash histogram, labelling) and the labelled rows are written as a table, so the raw
-    snapshots are parsed once for the medians and once for these rows.
+    snapshots are parsed once.
     """
     from pyspark import StorageLevel
 
-    df = clean_rows(spark, tables_dir).select(*KEYS, "price").persist(StorageLevel.MEMORY_AND_DISK)
+    df = unfilled_rows(spark, tables_dir).select(*KEYS, "price").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cuts = quantile_cuts(df, "price", [0.2, 0.4, 0.6, 0.8])
         staged = df.select(
@@ -334,7 +340,7 @@ def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     The per-room-type means (one row per type, size-checked) are broadcast to the rows, since
     one room type holds most listings and a shuffled join would gather it into one task.
     """
-    df = clean_rows(spark, tables_dir).select("room_type", "price")
+    df = unfilled_rows(spark, tables_dir).select("room_type", "price")
     means = df.groupBy("room_type").agg(F.avg("price").alias("prediction"))
     scored = df.join(broadcast_if_small(means, MAX_CATEGORY_ROWS), "room_type", "left")
     return metrics_of(scored, "price", "prediction")

@@ -100,3 +100,18 @@ def test_parsers_against_direct_grammar_on_random_text(spark):
             assert d is not None and math.isnan(d), v
         else:
             assert d == expected, v
+
+
+def test_prices_and_bathrooms_are_plain_decimals(spark):
+    from lodgekit.functions.parsing import leading_number, parse_decimal_or_nan, parse_price
+
+    texts = [("1e3",), ("1\n",), ("$1.5\n",), ("2 baths\n",), ("3",)]
+    df = spark.createDataFrame(texts, "v string")
+    rows = df.select(parse_price("v"), leading_number("v"), parse_decimal_or_nan("v")).collect()
+    assert [tuple(r) for r in rows] == [
+        (None, None, 1000.0),
+        (1.0, None, 1.0),  # white space around a price is trimmed, before a space it is not
+        (1.5, None, None),
+        (None, 2.0, None),
+        (3.0, 3.0, 3.0),
+    ]
