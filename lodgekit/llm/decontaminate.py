@@ -1,6 +1,6 @@
 """Benchmark decontamination: find benchmark items, also slightly edited ones, inside documents.
 
-Texts are compared as lower-cased words, and an item is found where a window of as many words
+Texts are compared as lower-cased words, or by characters in scripts written without spaces, and an item is found where a window of as many words
 lies within a fifth of them in edit distance.  Windows and items are embedded by random walks
 that turn edit distance into Hamming distance: both copy words from a reading point that moves
 on or stays by a coin tossed for the step and the word, so after an edit the two readings fall
@@ -8,12 +8,14 @@ into step again.  Repeated bit sampling then looks windows up among the items, a
 edit distance confirms every hit.
 
 Windows that share too few word triples with the items of their length to be in reach (each
-edit destroys three at most) are not embedded; that rules out nearly all text and no match.
+edit destroys three at most) are not embedded; that rules out nearly all text and no match.  Word pairs take
+their place for items so short that the allowed edits could destroy every triple.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
 from itertools import chain, repeat
 
@@ -37,8 +39,13 @@ ITEMS_AT_ONCE = 50_000
 WINDOWS_AT_ONCE = 1 << 13
 
 
+# Thai, Lao, Myanmar, Khmer, kana, and Chinese characters: each counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
+
+
 def words_of(text: str | None) -> list[str]:
-    return (text or "").lower().split()
+    text = (text or "").lower()
+    return (text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)).split()
 
 
 def closest_stretch(items: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,15 +84,21 @@ class ItemIndex:
                 np.sort(np.argsort(rng.random((REPEATS, 3 * n)))[:, :SAMPLES]),
             )
             keys = self._sampled(texts, walk)
-            triples = np.unique(self.triples(texts)[:, : n - 2])
-            self.by_size[n] = ([i for i, _ in members], texts, triples, walk, keys)
-        self.all_triples = np.unique(np.concatenate([s[2] for s in self.by_size.values()] or [[]]))
-
-    def triples(self, ids: np.ndarray) -> np.ndarray:
-        """A number for each word and the two after it; zero if no item has one of the words."""
-        base = len(self.word_ids) + 1
-        a, b, c = ids[..., :-2], ids[..., 1:-1], ids[..., 2:]
-        return np.where((a > 0) & (b > 0) & (c > 0), (a * base + b) * base + c, 0)
+            gram = 3 if n - 2 > 3 * self.max_edits[n] else 2
+            self.by_size[n] = ([i for i, _ in members], texts, gram, np.unique(self.grams(texts, gram)), walk, keys)
+        self.all_grams = {
+            gram: np.unique(np.concatenate([s[3] for s in self.by_size.values() if s[2] == gram]))
+            for gram in {s[2] for s in self.by_size.values()}
+        }
+
+    def grams(self, ids: np.ndarray, gram: int) -> np.ndarray:
+        """A number for each ``gram`` words in a row; zero if no item has one of the words."""
+        base, places = len(self.word_ids) + 1, ids.shape[-1] - gram + 1
+        number, known = np.zeros((*ids.shape[:-1], places), np.int64), True
+        for i in range(gram):
+            word = ids[..., i : i + places]
+            number, known = number * base + word, known & (word > 0)
+        return np.where(known, number, 0)
 
     @staticmethod
     def _sampled(texts: np.ndarray, walk: tuple) -> np.ndarray:
@@ -116,30 +129,34 @@ class ItemIndex:
         begins = ends - sizes
         flat = chain(chain.from_iterable(chain(gap, words) for words in split), gap)
         ids = np.fromiter(map(self.word_ids.get, flat, repeat(0)), np.int64, int(ends[-1]) + len(gap))
-        triples = self.triples(ids)
-        seen = np.flatnonzero(triples)
-        seen = seen[np.isin(triples[seen], self.all_triples)]
+        seen = {}
+        for gram, known in self.all_grams.items():
+            grams = self.grams(ids, gram)
+            at = np.flatnonzero(grams)
+            at = at[np.isin(grams[at], known)]
+            seen[gram] = at, grams[at]
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for n, size in self.by_size.items():
-            for start, item, edits in self._matches(ids, triples, seen, begins, ends, n, size):
+            for start, item, edits in self._matches(ids, seen[size[2]], begins, ends, n, size):
                 text = int(np.searchsorted(ends, start, "right"))
                 found = (edits, start - int(begins[text]))
                 best[text, item] = min(best.get((text, item), found), found)
         for (text, item), (edits, start) in sorted(best.items()):
             yield text, item, start, edits
 
-    def _matches(self, ids, triples, seen, begins, ends, n: int, size: tuple) -> Iterator[tuple[int, int, int]]:
-        item_ids, texts, own, walk, keys = size
+    def _matches(self, ids, seen, begins, ends, n: int, size: tuple) -> Iterator[tuple[int, int, int]]:
+        item_ids, texts, gram, own, walk, keys = size
         slack = self.max_edits[n]
-        needed = max(1, n - 2 - 3 * slack)
-        hits = seen[np.isin(triples[seen], own)]
+        places = n - gram + 1  # grams in a window
+        needed = max(1, places - gram * slack)
+        hits = seen[0][np.isin(seen[1], own)]
         if len(hits) < needed:
             return
-        # Windows start up to n - 3 words before the first of enough close hits.
-        close = hits[: len(hits) - needed + 1][hits[needed - 1 :] - hits[: len(hits) - needed + 1] <= n - 3]
-        starts = np.unique((close[:, None] - np.arange(n - 2)).ravel())
+        # The first of enough close hits may be at any place of a window.
+        close = hits[: len(hits) - needed + 1][hits[needed - 1 :] - hits[: len(hits) - needed + 1] < places]
+        starts = np.unique((close[:, None] - np.arange(places)).ravel())
         starts = starts[(starts >= 0) & (starts < ends[-1]) & (starts + n <= len(ids))]
-        inside = np.searchsorted(hits, starts + n - 2) - np.searchsorted(hits, starts) >= needed
+        inside = np.searchsorted(hits, starts + places) - np.searchsorted(hits, starts) >= needed
         text = np.searchsorted(ends, starts, "right")
         starts = starts[inside & (starts >= begins[text] - slack) & (starts + n <= ends[text] + slack)]
         for at in range(0, len(starts), WINDOWS_AT_ONCE):
@@ -160,12 +177,12 @@ class ItemIndex:
             own_text = np.searchsorted(ends, part, "right")
             near = np.stack([i, own_text[w], part[w] // (slack + 1)])
             w, i = np.stack([w, i])[:, np.unique(near, axis=1, return_index=True)[1]]
-            places = part[w][:, None] + np.arange(-2 * slack, n + 2 * slack)
-            same_text = np.searchsorted(ends, places, "right") == own_text[w][:, None]
-            regions = np.where(same_text, ids[np.clip(places, 0, len(ids) - 1)], -1)
+            around = part[w][:, None] + np.arange(-2 * slack, n + 2 * slack)
+            same_text = np.searchsorted(ends, around, "right") == own_text[w][:, None]
+            regions = np.where(same_text, ids[np.clip(around, 0, len(ids) - 1)], -1)
             edits, stops = closest_stretch(texts[i], regions)
             for near in np.flatnonzero(edits <= slack).tolist():
-                start = max(int(places[near, 0]) + max(int(stops[near]) - n, 0), int(begins[own_text[w[near]]]))
+                start = max(int(around[near, 0]) + max(int(stops[near]) - n, 0), int(begins[own_text[w[near]]]))
                 yield start, item_ids[i[near]], int(edits[near])
 
 
