@@ -6,7 +6,7 @@ WITH p AS (
          review_scores_rating, review_scores_accuracy, review_scores_cleanliness,
          CASE WHEN regexp_full_match(regexp_replace(review_scores_checkin, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(review_scores_checkin, '^\s+|\s+$', '', 'g') AS DOUBLE) WHEN regexp_full_match(regexp_replace(review_scores_checkin, '^\s+|\s+$', '', 'g'), '[+-]?(?i:nan)') THEN CAST('NaN' AS DOUBLE) END AS review_scores_checkin, review_scores_communication,
          review_scores_location, review_scores_value, instant_bookable, reviews_per_month,
-         CASE WHEN regexp_full_match(split_part(bathrooms_text, ' ', 1), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(split_part(bathrooms_text, ' ', 1) AS DOUBLE) END AS bathrooms
+         CASE WHEN regexp_full_match(split_part(bathrooms_text, ' ', 1), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(split_part(bathrooms_text, ' ', 1) AS DOUBLE) END AS bathrooms
   FROM listing_snapshots)
 SELECT 'host_total_listings_count' AS column_name, CAST(quantile_disc(host_total_listings_count, 0.5) FILTER (WHERE host_total_listings_count IS NOT NULL AND NOT isnan(host_total_listings_count)) AS VARCHAR) AS fill_value, CASE WHEN count(*) FILTER (WHERE host_total_listings_count IS NOT NULL AND NOT isnan(host_total_listings_count)) = 0 THEN 0 ELSE count(*) FILTER (WHERE host_total_listings_count IS NULL OR isnan(host_total_listings_count)) END::BIGINT AS filled FROM p
 UNION ALL SELECT 'latitude' AS column_name, CAST(quantile_disc(latitude, 0.5) FILTER (WHERE latitude IS NOT NULL AND NOT isnan(latitude)) AS VARCHAR) AS fill_value, CASE WHEN count(*) FILTER (WHERE latitude IS NOT NULL AND NOT isnan(latitude)) = 0 THEN 0 ELSE count(*) FILTER (WHERE latitude IS NULL OR isnan(latitude)) END::BIGINT AS filled FROM p

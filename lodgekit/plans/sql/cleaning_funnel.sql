@@ -1,7 +1,7 @@
 WITH r AS (SELECT host_is_superhost IN ('t', 'f') AS r1,
                   coalesce(p > 0 AND NOT isnan(p), false) AS r2,
                   coalesce(minimum_nights <= 365, false) AS r3
-           FROM (SELECT *, CASE WHEN regexp_full_match(regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS p FROM listing_snapshots)),
+           FROM (SELECT *, CASE WHEN regexp_full_match(regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS p FROM listing_snapshots)),
 c AS (SELECT count(*) AS n0,
              count(*) FILTER (WHERE coalesce(r1, false)) AS n1,
              count(*) FILTER (WHERE coalesce(r1, false) AND r2) AS n2,

@@ -3,5 +3,5 @@ SELECT id, scrape_id, host_is_superhost, host_total_listings_count, host_identit
        number_of_reviews, review_scores_rating, review_scores_accuracy, review_scores_cleanliness,
        review_scores_checkin, review_scores_communication, review_scores_location,
        review_scores_value, instant_bookable, reviews_per_month,
-       CASE WHEN regexp_full_match(split_part(bathrooms_text, ' ', 1), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(split_part(bathrooms_text, ' ', 1) AS DOUBLE) END AS bathrooms
+       CASE WHEN regexp_full_match(split_part(bathrooms_text, ' ', 1), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(split_part(bathrooms_text, ' ', 1) AS DOUBLE) END AS bathrooms
 FROM listing_snapshots

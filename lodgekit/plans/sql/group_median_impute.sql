@@ -1,6 +1,6 @@
 WITH r AS (
   SELECT id, scrape_id, neighbourhood_cleansed, room_type, CAST(bedrooms AS DOUBLE) AS bedrooms,
-         CASE WHEN regexp_full_match(split_part(bathrooms_text, ' ', 1), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(split_part(bathrooms_text, ' ', 1) AS DOUBLE) END AS bathrooms, CAST(beds AS DOUBLE) AS beds
+         CASE WHEN regexp_full_match(split_part(bathrooms_text, ' ', 1), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(split_part(bathrooms_text, ' ', 1) AS DOUBLE) END AS bathrooms, CAST(beds AS DOUBLE) AS beds
   FROM listing_snapshots WHERE host_is_superhost IN ('t', 'f')),
 g AS (
   SELECT neighbourhood_cleansed, room_type, quantile_disc(bedrooms, 0.5) AS gb,

@@ -1,5 +1,5 @@
 WITH p AS (
-  SELECT CAST(bedrooms AS DOUBLE) AS bedrooms, CASE WHEN regexp_full_match(split_part(bathrooms_text, ' ', 1), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(split_part(bathrooms_text, ' ', 1) AS DOUBLE) END AS bathrooms,
+  SELECT CAST(bedrooms AS DOUBLE) AS bedrooms, CASE WHEN regexp_full_match(split_part(bathrooms_text, ' ', 1), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(split_part(bathrooms_text, ' ', 1) AS DOUBLE) END AS bathrooms,
          CAST(beds AS DOUBLE) AS beds, review_scores_rating, review_scores_accuracy,
          review_scores_cleanliness, CASE WHEN regexp_full_match(regexp_replace(review_scores_checkin, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(review_scores_checkin, '^\s+|\s+$', '', 'g') AS DOUBLE) WHEN regexp_full_match(regexp_replace(review_scores_checkin, '^\s+|\s+$', '', 'g'), '[+-]?(?i:nan)') THEN CAST('NaN' AS DOUBLE) END AS review_scores_checkin,
          review_scores_communication, review_scores_value, review_scores_location, reviews_per_month

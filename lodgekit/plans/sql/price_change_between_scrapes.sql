@@ -1,5 +1,5 @@
 WITH rec AS (SELECT id, last_scraped, any_value(p) AS p
-             FROM (SELECT id, scrape_id, last_scraped, CASE WHEN regexp_full_match(regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS p FROM listing_snapshots)
+             FROM (SELECT id, scrape_id, last_scraped, CASE WHEN regexp_full_match(regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS p FROM listing_snapshots)
              GROUP BY id, scrape_id, last_scraped),
 pairs AS (SELECT id, last_scraped AS from_scraped,
                  lead(last_scraped) OVER w AS to_scraped, p AS old_price, lead(p) OVER w AS new_price

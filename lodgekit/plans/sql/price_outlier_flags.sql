@@ -1,5 +1,5 @@
 WITH rec AS (
-  SELECT DISTINCT id, scrape_id, last_scraped, neighbourhood_cleansed, room_type, CASE WHEN regexp_full_match(regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS price
+  SELECT DISTINCT id, scrape_id, last_scraped, neighbourhood_cleansed, room_type, CASE WHEN regexp_full_match(regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS price
   FROM listing_snapshots),
 pos AS (SELECT * FROM rec WHERE price > 0 AND NOT isnan(price)),
 m AS (SELECT last_scraped, neighbourhood_cleansed, room_type, quantile_disc(price, 0.5) AS group_median

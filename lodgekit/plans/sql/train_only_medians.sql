@@ -1,10 +1,10 @@
 WITH r AS (
-  SELECT id, CAST(bedrooms AS DOUBLE) AS bedrooms, CASE WHEN regexp_full_match(split_part(bathrooms_text, ' ', 1), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(split_part(bathrooms_text, ' ', 1) AS DOUBLE) END AS bathrooms,
+  SELECT id, CAST(bedrooms AS DOUBLE) AS bedrooms, CASE WHEN regexp_full_match(split_part(bathrooms_text, ' ', 1), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(split_part(bathrooms_text, ' ', 1) AS DOUBLE) END AS bathrooms,
          CAST(beds AS DOUBLE) AS beds, review_scores_rating, review_scores_accuracy,
          review_scores_cleanliness, CASE WHEN regexp_full_match(regexp_replace(review_scores_checkin, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(review_scores_checkin, '^\s+|\s+$', '', 'g') AS DOUBLE) WHEN regexp_full_match(regexp_replace(review_scores_checkin, '^\s+|\s+$', '', 'g'), '[+-]?(?i:nan)') THEN CAST('NaN' AS DOUBLE) END AS review_scores_checkin,
          review_scores_communication, review_scores_value, review_scores_location, reviews_per_month,
          CAST(('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 8)) AS UBIGINT) % 100 < 80 AS is_train
-  FROM (SELECT *, CASE WHEN regexp_full_match(regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS p FROM listing_snapshots)
+  FROM (SELECT *, CASE WHEN regexp_full_match(regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g') AS DOUBLE) END AS p FROM listing_snapshots)
   WHERE host_is_superhost IN ('t', 'f') AND p > 0 AND NOT isnan(p) AND minimum_nights <= 365)
 SELECT 'bedrooms' AS column_name, quantile_disc(bedrooms, 0.5) FILTER (WHERE is_train AND bedrooms IS NOT NULL AND NOT isnan(bedrooms)) AS median, CAST(count(*) FILTER (WHERE NOT is_train AND (bedrooms IS NULL OR isnan(bedrooms))) AS BIGINT) AS test_filled FROM r
 UNION ALL SELECT 'bathrooms' AS column_name, quantile_disc(bathrooms, 0.5) FILTER (WHERE is_train AND bathrooms IS NOT NULL AND NOT isnan(bathrooms)) AS median, CAST(count(*) FILTER (WHERE NOT is_train AND (bathrooms IS NULL OR isnan(bathrooms))) AS BIGINT) AS test_filled FROM r

@@ -67,7 +67,8 @@ def test_parsers_against_direct_grammar_on_random_text(spark):
     import random
     import re
 
-    plain = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+    plain = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
+    number = re.compile(plain.pattern + r"([eE][+-]?[0-9]+)?")
     nan = re.compile(r"[+-]?[nN][aA][nN]")
     space = " \t\n\x0b\x0c\r"
 
@@ -84,7 +85,7 @@ def test_parsers_against_direct_grammar_on_random_text(spark):
         if s is None:
             return None
         t = trim(s)
-        if plain.fullmatch(t):
+        if number.fullmatch(t):
             return float(t)
         return "nan" if nan.fullmatch(t) else None
 
