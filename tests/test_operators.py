@@ -5,6 +5,7 @@ import random
 import pytest
 
 from lodgekit.operators.encode import fit_dictionaries, one_hot_block
+from lodgekit.operators.held import spread_rows, tasks_for
 from lodgekit.operators.impute import learn_medians
 from lodgekit.operators.metrics import regression_metrics
 from lodgekit.operators.quantiles import lower_quantile
@@ -88,3 +89,18 @@ def test_stratified_split_cuts_through_a_hot_group_of_copies(spark):
     assert got == brute_force_split(rows)
     hot = [r for r in got if r[0] == 5000]
     assert sum(1 for r in hot if r[3] == "train") == 460
+
+
+@pytest.mark.parametrize(
+    ("count", "cores", "tasks"),
+    [(0, 12, 1), (15_000, 12, 1), (60_000, 12, 3), (1_400_000, 12, 24), (8_400_000, 12, 84), (300_000, 1000, 15)],
+)
+def test_tasks_keep_all_cores_busy_within_bounds(count, cores, tasks):
+    assert tasks_for(count, cores) == tasks
+
+
+def test_rows_of_one_file_are_spread_evenly_for_repeated_passes(spark):
+    rows = spread_rows(spark.range(0, 90_000, 1, 1))
+    sizes = rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert len(sizes) > 1 and max(sizes) - min(sizes) <= len(sizes)
+    assert rows.agg({"id": "sum"}).first()[0] == sum(range(90_000))
